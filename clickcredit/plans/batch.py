@@ -17,6 +17,8 @@ from clickcredit.operators import clean as CL
 from clickcredit.operators import profiles as P
 from clickcredit.operators import reports as R
 from clickcredit.operators import sessions as S
+from clickcredit.runtime import checkpoint_root
+from clickcredit.sources.parquet import read_partitioned_by_date, write_partitioned_by_date
 from clickcredit.sources.tables import read_clickstream, read_purchases
 
 
@@ -211,3 +213,14 @@ def attribution_mode_diff(spark: SparkSession, folder: str) -> DataFrame:
         S.session_labels(_events(spark, folder, "compat")),
         S.sessionize_strict(_events(spark, folder, "strict")),
     )
+
+
+# clean table partitioned by date ------------------------------------------------
+
+
+def write_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean clickstream partitioned by UTC event date below the
+    session's checkpoint folder, replacing earlier output, and reads it back."""
+    path = f"{checkpoint_root(spark)}/clickcredit/clean_clickstream_by_date"
+    write_partitioned_by_date(_events(spark, folder), path)
+    return read_partitioned_by_date(spark, path)
