@@ -58,18 +58,28 @@ def segment_window(key: str, order: list[str]) -> Window:
     )
 
 
-def chunk_edges(segments: DataFrame, key: str, end_state: Column) -> DataFrame:
-    """One row per chunk: ``firstKey`` and ``lastKey`` of the chunk and ``last``,
-    the ``end_state`` of its last key's segment.
-
-    ``segments`` has one row per ``(chunk, key)``; ``end_state`` is a struct over it.
-    Null keys sort first, as in the range partitioning.
+def chunk_edges(rows: DataFrame, key: str, position: str, end_state: Column, extra=None) -> DataFrame:
+    """One row per chunk: ``firstKey``, ``lastKey`` and ``state``, the ``end_state``
+    (a struct of running values) at the last row of the chunk's last key.
+
+    ``position`` numbers rows within each ``(chunk, key)`` segment in scan order.
+    ``extra`` may name further aggregates over the chunk's rows. Each task
+    combines its rows to one row per chunk before the shuffle, so the shuffle is
+    bounded by tasks times chunks. Null keys sort first, as in the range partitioning.
     """
-    k = F.struct(F.col(key))
-    return segments.groupBy(CHUNK).agg(
-        F.min_by(F.col(key), k).alias("firstKey"),
-        F.max_by(F.struct(F.col(key).alias("key"), end_state.alias("state")), k).alias("last"),
-    ).select(CHUNK, "firstKey", F.col("last.key").alias("lastKey"), F.col("last.state").alias("state"))
+    last_row = F.struct(F.col(key).alias("k"), F.col(position).alias("p"))
+    aggs = [
+        F.min_by(F.col(key), F.struct(F.col(key))).alias("firstKey"),
+        F.max_by(F.struct(F.col(key).alias("key"), end_state.alias("state")), last_row).alias("last"),
+    ] + list(extra or [])
+    edges = rows.groupBy(CHUNK).agg(*aggs)
+    return edges.select(
+        CHUNK,
+        "firstKey",
+        F.col("last.key").alias("lastKey"),
+        F.col("last.state").alias("state"),
+        *[c for c in edges.columns if c not in (CHUNK, "firstKey", "last")],
+    )
 
 
 def chunk_runs(edges: DataFrame) -> DataFrame:

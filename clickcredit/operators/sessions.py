@@ -26,9 +26,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from clickcredit.functions.attributes import attribute
-from clickcredit.functions.ordering import EVENT_ORDER, event_type_rank
+from clickcredit.functions.attributes import (
+    attribute,
+    parse_attributes_direct,
+    parse_attributes_swapped,
+)
+from clickcredit.functions.ordering import EVENT_ORDER, RANGE_KEYS, event_type_rank
 from clickcredit.functions.uuids import name_uuid3
 from clickcredit.operators import chunks as C
 from clickcredit.runtime import shuffle_partitions
@@ -54,9 +59,8 @@ STRICT_LABEL_COLUMNS = [
 ]
 
 
-def _narrow(events: DataFrame) -> DataFrame:
-    """Only the columns the scan needs; the map is reduced to three ids before any shuffle."""
-    a = F.col("attributes")
+def _keyed(events: DataFrame) -> DataFrame:
+    """The columns the scan needs before the shuffle; attribute text stays unparsed."""
     return events.select(
         USER,
         "eventId",
@@ -64,9 +68,25 @@ def _narrow(events: DataFrame) -> DataFrame:
         "eventTime",
         event_type_rank(F.col("eventType")).alias("typeRank"),
         F.when(F.col("eventType") == APP_OPEN, 1).otherwise(0).alias("isOpen"),
-        attribute(a, CAMPAIGN_KEY).alias("ownCampaign"),
-        attribute(a, CHANNEL_KEY).alias("ownChannel"),
-        attribute(a, PURCHASE_KEY).alias("purchaseId"),
+        "attributes",
+    )
+
+
+def _with_ids(rows: DataFrame, mode: str) -> DataFrame:
+    """Reduces the attributes to the three ids, parsing text in the given mode.
+
+    Runs after the range shuffle, so the shuffle's sampling pass never parses
+    JSON and the map never crosses the network.
+    """
+    a = F.col("attributes")
+    if isinstance(rows.schema["attributes"].dataType, T.StringType):
+        a = parse_attributes_swapped(a) if mode == "compat" else parse_attributes_direct(a)
+    return rows.withColumn("_attrs", a).select(
+        *[c for c in rows.columns if c != "attributes"],
+        F.col("_attrs").isNotNull().alias("hasAttributes"),
+        attribute(F.col("_attrs"), CAMPAIGN_KEY).alias("ownCampaign"),
+        attribute(F.col("_attrs"), CHANNEL_KEY).alias("ownChannel"),
+        attribute(F.col("_attrs"), PURCHASE_KEY).alias("purchaseId"),
     )
 
 
@@ -81,13 +101,17 @@ def _chunks(spark_df: DataFrame, num_chunks: int | None) -> int:
 def session_labels(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
     """Every event with a present attribute map, labelled as the coded task does.
 
+    ``clean_events`` holds valid events whose ``attributes`` is either the parsed
+    map or the raw text; text is parsed after the shuffle with the quote swap.
+
     Columns: userId, eventId, eventType, eventTime, ordinal (opens so far, 0 before
     the first), sessionId (UUID of the ordinal), continues (previous event has
     the same ordinal; null on the user's first event), campaignId and channelId
     (carried when continues, else the event's own), and purchaseId from the map.
     """
-    events = _narrow(clean_events.where(F.col("attributes").isNotNull()))
-    ranged = C.split_into_chunks(events, USER, EVENT_ORDER, _chunks(events, num_chunks))
+    events = _keyed(clean_events.where(F.col("attributes").isNotNull()))
+    ranged = C.split_into_chunks(events, USER, RANGE_KEYS, _chunks(events, num_chunks))
+    ranged = _with_ids(ranged, "compat").where(F.col("hasAttributes"))
     w = C.segment_window(USER, EVENT_ORDER)
     local = ranged.select(
         "*",
@@ -98,11 +122,10 @@ def session_labels(clean_events: DataFrame, num_chunks: int | None = None) -> Da
     )
     local = C.materialize(local)
 
-    end = F.struct("localOpens", "localCampaign", "localChannel")
     # Row numbers come from the same sorted pass as the running values, so the
     # highest one marks the segment's true last row even among exact duplicates.
-    segments = local.groupBy(C.CHUNK, USER).agg(F.max_by(end, F.col("localPos")).alias("end"))
-    edges = C.chunk_runs(C.chunk_edges(segments, USER, F.col("end")))
+    end = F.struct("localOpens", "localCampaign", "localChannel")
+    edges = C.chunk_runs(C.chunk_edges(local, USER, "localPos", end))
     rw = C.run_window()
     cumulative = edges.select(
         C.CHUNK,
@@ -158,11 +181,13 @@ def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) ->
     inSession, sessionId (UUID of ``<userId>:<ordinal>`` in a session of a known
     user, else null), campaignId and channelId of the session's open (null
     outside sessions), and purchaseId from the map.
+
+    ``attributes`` may be the parsed map or the raw text, which is then parsed
+    directly after the shuffle.
     """
-    events = _narrow(clean_events).withColumn(
-        "isClose", F.col("eventType") == APP_CLOSE
-    )
-    ranged = C.split_into_chunks(events, USER, EVENT_ORDER, _chunks(events, num_chunks))
+    events = _keyed(clean_events).withColumn("isClose", F.col("eventType") == APP_CLOSE)
+    ranged = C.split_into_chunks(events, USER, RANGE_KEYS, _chunks(events, num_chunks))
+    ranged = _with_ids(ranged, "strict")
     w = C.segment_window(USER, EVENT_ORDER)
     open_attrs = F.struct(F.col("ownCampaign").alias("campaign"), F.col("ownChannel").alias("channel"))
     local = ranged.select(
@@ -181,20 +206,27 @@ def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) ->
     )
     local = C.materialize(local)
 
-    end = F.struct("localOpens", "localOpenTime", "localOpen", "localMaxClose")
-    segments = local.groupBy(C.CHUNK, USER).agg(
-        F.max_by(end, F.col("localPos")).alias("end"),
-        # (last group of opens, whether a close ended it) — true sorts above false.
-        F.max(F.struct("localOpens", "localCloses")).alias("lastGroup"),
-    )
-    state = F.struct(
-        F.col("end.localOpens").alias("opens"),
-        F.col("end.localOpenTime").alias("openTime"),
-        F.col("end.localOpen").alias("open"),
-        F.col("end.localMaxClose").alias("maxClose"),
-        F.col("lastGroup.localCloses").alias("closedAfterOpen"),
+    end = F.struct(
+        F.col("localOpens").alias("opens"),
+        F.col("localOpenTime").alias("openTime"),
+        F.col("localOpen").alias("open"),
+        F.col("localMaxClose").alias("maxClose"),
     )
-    edges = C.chunk_runs(C.chunk_edges(segments, USER, state))
+    # For the chunk's last user: its last group of opens and whether a close ended
+    # it (true sorts above false).
+    last_group = F.max(F.struct(F.col(USER), F.col("localOpens"), F.col("localCloses"))).alias("lastGroup")
+    edges = C.chunk_edges(local, USER, "localPos", end, [last_group])
+    edges = edges.withColumn(
+        "state",
+        F.struct(
+            F.col("state.opens").alias("opens"),
+            F.col("state.openTime").alias("openTime"),
+            F.col("state.open").alias("open"),
+            F.col("state.maxClose").alias("maxClose"),
+            F.col("lastGroup.localCloses").alias("closedAfterOpen"),
+        ),
+    ).drop("lastGroup")
+    edges = C.chunk_runs(edges)
     rw = C.run_window()
     edges = edges.withColumn(
         "subrun", F.sum(F.when(F.col("state.opens") > 0, 1).otherwise(0)).over(rw)

@@ -11,6 +11,7 @@ Raw tables: ``app_clickstream`` (events), ``user_purchases`` (billing records),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcredit.operators import attribution as A
 from clickcredit.operators import clean as CL
@@ -26,6 +27,15 @@ def _events(spark: SparkSession, folder: str, mode: str = "compat") -> DataFrame
     return CL.clean_clickstream(read_clickstream(spark, folder), mode)
 
 
+def _valid_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid events with attribute text still unparsed; the session jobs parse it
+    after their shuffle."""
+    raw = read_clickstream(spark, folder)
+    return raw.where(CL.valid_event()).select(
+        "userId", "eventId", "eventType", F.col("eventTime").cast("timestamp").alias("eventTime"), "attributes"
+    )
+
+
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
     return CL.clean_purchases(read_purchases(spark, folder))
 
@@ -91,17 +101,17 @@ def late_arrivals_by_shard(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every event the coded sessionization considers, with its labels."""
-    return S.session_labels(_events(spark, folder)).drop("purchaseId")
+    return S.session_labels(_valid_events(spark, folder)).drop("purchaseId")
 
 
 def sessionize(spark: SparkSession, folder: str) -> DataFrame:
     """Coded purchase touches: campaignId, channelId, purchaseId, sessionId."""
-    return S.sessionize(_events(spark, folder))
+    return S.sessionize(_valid_events(spark, folder))
 
 
 def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Billing records joined to their coded touches."""
-    return A.attribute_purchases(_purchases(spark, folder), S.sessionize(_events(spark, folder)))
+    return A.attribute_purchases(_purchases(spark, folder), S.sessionize(_valid_events(spark, folder)))
 
 
 def top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,12 +146,12 @@ def top_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Clean billing records no coded touch carries."""
-    return A.orphan_purchases(_purchases(spark, folder), S.sessionize(_events(spark, folder)))
+    return A.orphan_purchases(_purchases(spark, folder), S.sessionize(_valid_events(spark, folder)))
 
 
 def orphan_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
     """Coded touches no clean billing record carries."""
-    return A.orphan_purchase_events(S.sessionize(_events(spark, folder)), _purchases(spark, folder))
+    return A.orphan_purchase_events(S.sessionize(_valid_events(spark, folder)), _purchases(spark, folder))
 
 
 # documented sessions and attribution -----------------------------------------
@@ -149,12 +159,12 @@ def orphan_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessionize_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean event labelled with its documented session."""
-    return S.sessionize_strict(_events(spark, folder, "strict")).drop("purchaseId")
+    return S.sessionize_strict(_valid_events(spark, folder)).drop("purchaseId")
 
 
 def purchase_touches_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase events with their documented session, campaign and channel."""
-    return S.purchase_touches_strict(S.sessionize_strict(_events(spark, folder, "strict")))
+    return S.purchase_touches_strict(S.sessionize_strict(_valid_events(spark, folder)))
 
 
 def purchase_attribution_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +199,7 @@ def top_channels_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per documented session."""
-    return S.strict_sessions(S.sessionize_strict(_events(spark, folder, "strict")))
+    return S.strict_sessions(S.sessionize_strict(_valid_events(spark, folder)))
 
 
 def channel_all_session_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,14 +214,14 @@ def top_channels_all_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose sessions break the open/close/no-overlap promise."""
-    return S.session_rule_violations(S.sessionize_strict(_events(spark, folder, "strict")))
+    return S.session_rule_violations(S.sessionize_strict(_valid_events(spark, folder)))
 
 
 def attribution_mode_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase events credited differently by the coded and documented rules."""
     return A.attribution_mode_diff(
-        S.session_labels(_events(spark, folder, "compat")),
-        S.sessionize_strict(_events(spark, folder, "strict")),
+        S.session_labels(_valid_events(spark, folder)),
+        S.sessionize_strict(_valid_events(spark, folder)),
     )
 
 
