@@ -106,3 +106,63 @@ def channel_all_session_counts(sessions: DataFrame) -> DataFrame:
 def top_channels_all_sessions(sessions: DataFrame) -> DataFrame:
     """Per non-null campaign, the channels that opened the most sessions."""
     return top_channels_from_counts(channel_all_session_counts(sessions))
+
+
+def campaign_funnel(strict_labels: DataFrame, strict_attribution: DataFrame) -> DataFrame:
+    """Per (campaignId, channelId) of documented sessions: how far sessions get.
+
+    sessions (opened), browsingSessions (with a search or a product view),
+    purchasingSessions (with a purchase event), and confirmedRevenue, the
+    confirmed billing of purchases attributed to those sessions. Sessions of
+    null users have no id and are not counted. Every step aggregates map-side.
+    """
+    s = strict_labels.where(F.col("sessionId").isNotNull())
+    per_session = s.groupBy("sessionId", "campaignId", "channelId").agg(
+        F.max(F.col("eventType").isin("search_product", "view_product_details")).alias("browsed"),
+        F.max(F.col("eventType") == "purchase").alias("purchased"),
+    )
+    counts = per_session.groupBy("campaignId", "channelId").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("browsed"), 1)).alias("browsingSessions"),
+        F.count(F.when(F.col("purchased"), 1)).alias("purchasingSessions"),
+    )
+    revenue = campaign_revenue_by(
+        strict_attribution.where(F.col("sessionId").isNotNull()), ["campaignId", "channelId"]
+    ).withColumnRenamed("totalBilling", "confirmedRevenue")
+    cond = counts["campaignId"].eqNullSafe(revenue["campaignId"]) & counts["channelId"].eqNullSafe(
+        revenue["channelId"]
+    )
+    return counts.join(revenue, cond, "left").select(
+        counts["campaignId"],
+        counts["channelId"],
+        "sessions",
+        "browsingSessions",
+        "purchasingSessions",
+        F.coalesce("confirmedRevenue", F.lit(0.0)).alias("confirmedRevenue"),
+    )
+
+
+def campaign_revenue_by(attribution: DataFrame, keys: list) -> DataFrame:
+    """Confirmed revenue per ``keys``, summed exactly as in :func:`campaign_revenue`."""
+    confirmed = attribution.where(F.col("isConfirmed"))
+    cost = F.col("billingCost")
+    agg = confirmed.groupBy(*keys).agg(
+        F.sum(F.when(~F.isnan(cost), cost.cast(_MONEY))).alias("_total"),
+        F.max(F.isnan(cost)).alias("_nan"),
+        F.count(F.lit(1)).alias("purchases"),
+    )
+    total = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("_total").cast("double"))
+    return agg.select(*keys, total.alias("totalBilling"), "purchases")
+
+
+def daily_campaign_revenue(attribution: DataFrame) -> DataFrame:
+    """Confirmed revenue and purchase rows per UTC billing date and campaign.
+
+    Columns: purchaseDate, campaignId, totalBilling, purchases. Records without a
+    billing time form a null date.
+    """
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("purchaseTime") / F.lit(86_400_000_000)).cast("int")
+    ).alias("purchaseDate")
+    dated = attribution.withColumn("purchaseDate", day)
+    return campaign_revenue_by(dated, ["purchaseDate", "campaignId"])

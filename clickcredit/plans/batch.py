@@ -234,3 +234,18 @@ def write_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/clickcredit/clean_clickstream_by_date"
     write_partitioned_by_date(_events(spark, folder), path)
     return read_partitioned_by_date(spark, path)
+
+
+# further reports -------------------------------------------------------------------
+
+
+def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Documented sessions per campaign and channel: opened, browsing, purchasing, revenue."""
+    labels = S.sessionize_strict(_valid_events(spark, folder))
+    attribution = A.attribute_purchases(_purchases(spark, folder), S.purchase_touches_strict(labels))
+    return R.campaign_funnel(labels, attribution)
+
+
+def daily_campaign_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed revenue per UTC billing date and campaign, coded attribution."""
+    return R.daily_campaign_revenue(purchase_attribution(spark, folder))

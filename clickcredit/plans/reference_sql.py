@@ -259,6 +259,20 @@ GROUP BY eventType, attrKey
 """
 )
 
+DAILY_CAMPAIGN_REVENUE_SQL = (
+    "WITH "
+    + _ATTRIBUTION
+    + """
+SELECT CAST(purchaseTime AT TIME ZONE 'UTC' AS DATE) AS purchaseDate, campaignId,
+       CASE WHEN bool_or(lower(CAST(billingCost AS VARCHAR)) = 'nan') THEN CAST('NaN' AS DOUBLE)
+            ELSE CAST(SUM(TRY_CAST(billingCost AS DECIMAL(28, 6))) AS DOUBLE) END AS totalBilling,
+       COUNT(*) AS purchases
+FROM attribution
+WHERE isConfirmed
+GROUP BY ALL
+"""
+)
+
 # Query name -> reference SQL, for the queries it can state.
 REFERENCE_SQL = {
     "clean_purchases": CLEAN_PURCHASES_SQL,
@@ -278,4 +292,5 @@ REFERENCE_SQL = {
     "top_channels": TOP_CHANNELS_SQL,
     "orphan_purchases": ORPHAN_PURCHASES_SQL,
     "orphan_purchase_events": ORPHAN_PURCHASE_EVENTS_SQL,
+    "daily_campaign_revenue": DAILY_CAMPAIGN_REVENUE_SQL,
 }
