@@ -3,10 +3,10 @@
 The app sends attributes as JSON-like object text, usually with single quotes.
 Two readings exist:
 
-* *swapped* (the coded convert task): every single quote becomes a double quote,
+* *swapped* (compat mode): every single quote becomes a double quote,
   then the text is read as JSON. Values holding an apostrophe or a double quote
   break, and the whole map becomes null.
-* *direct* (the documented mode): the text is read as JSON whose keys and
+* *direct* (strict mode): the text is read as JSON whose keys and
   strings may use either quote style, so such values survive.
 
 Numbers become their decimal text, JSON null a null value, nested values their
@@ -30,7 +30,7 @@ def swap_quotes(text: Column) -> Column:
 
 
 def parse_attributes_swapped(text: Column) -> Column:
-    """Attribute map as the coded convert task reads it: quote swap, then JSON."""
+    """Attribute map in compat mode: quote swap, then JSON."""
     return F.from_json(swap_quotes(text), ATTRIBUTE_MAP, _JSON_OPTIONS)
 
 

@@ -28,6 +28,6 @@ def time_floor() -> Column:
     """1974-01-01 23:59:59 UTC as a timestamp, independent of the session time zone."""
     return F.timestamp_seconds(F.lit(TIME_FLOOR_EPOCH_SECONDS))
 
-# The documented part of the order; range chunks split only between different values
+# The primary part of the order; range chunks split only between different values
 # of (user, *RANGE_KEYS), so rows tied on it always share a chunk.
 RANGE_KEYS = ["eventTime", "typeRank", "eventId"]

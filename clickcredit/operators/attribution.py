@@ -42,7 +42,7 @@ def orphan_purchase_events(touches: DataFrame, purchases: DataFrame) -> DataFram
 
 
 def attribution_mode_diff(compat_labels: DataFrame, strict_labels: DataFrame) -> DataFrame:
-    """Purchase events credited differently by the coded and documented rules.
+    """Purchase events credited differently by the compat and strict rules.
 
     Both label tables carry one row per clean event; rows are matched by their
     event identity and order key, so repeated deliveries pair with each other.

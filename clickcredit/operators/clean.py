@@ -38,7 +38,7 @@ def valid_purchase() -> Column:
 def clean_clickstream(raw: DataFrame, mode: str = "compat") -> DataFrame:
     """Valid events with the attribute text parsed into a map.
 
-    ``mode="compat"`` swaps quotes before parsing, as the coded convert task does;
+    ``mode="compat"`` swaps quotes before parsing, the established reading;
     ``mode="strict"`` parses directly so values holding quotes survive.
     """
     parse = _parser(mode)

@@ -109,7 +109,7 @@ def top_channels_all_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def campaign_funnel(strict_labels: DataFrame, strict_attribution: DataFrame) -> DataFrame:
-    """Per (campaignId, channelId) of documented sessions: how far sessions get.
+    """Per (campaignId, channelId) of strict sessions: how far sessions get.
 
     sessions (opened), browsingSessions (with a search or a product view),
     purchasingSessions (with a purchase event), and confirmedRevenue, the

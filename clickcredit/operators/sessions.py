@@ -1,9 +1,9 @@
-"""Sessionization of the clickstream, in the two modes the project knows.
+"""Sessionization of the clickstream, under two rule sets.
 
 Both modes order a user's events by time, then opens before other events
 before closes, then event id. All null user ids form one user.
 
-``compat`` (as the convert and attribution tasks are coded)
+``compat`` (the established attribution rules)
     Only events whose attribute map is present take part. A session starts at
     every open and lasts until the next one; its id is the version-3 UUID of the
     bare ordinal, so every user's n-th session shares an id. Campaign and channel
@@ -11,7 +11,7 @@ before closes, then event id. All null user ids form one user.
     latest non-null values seen so far, which may come from different opens.
     Channel rankings over these ids count ordinals, not sessions.
 
-``strict`` (as the project documents sessions)
+``strict`` (sessions run from an open to its close)
     Every clean event takes part. Session n starts at the user's n-th open and
     ends at the first later close (a close strictly after the open's time),
     failing that at the next open or the user's last event. Events before the
@@ -99,7 +99,7 @@ def _chunks(spark_df: DataFrame, num_chunks: int | None) -> int:
 
 
 def session_labels(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
-    """Every event with a present attribute map, labelled as the coded task does.
+    """Every event with a present attribute map, labelled by the compat rules.
 
     ``clean_events`` holds valid events whose ``attributes`` is either the parsed
     map or the raw text; text is parsed after the shuffle with the quote swap.
@@ -166,7 +166,7 @@ def purchase_touches(labels: DataFrame) -> DataFrame:
 
 
 def sessionize(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
-    """Coded sessionization: every purchase event with a present map, labelled."""
+    """Compat sessionization: every purchase event with a present map, labelled."""
     return purchase_touches(session_labels(clean_events, num_chunks))
 
 
@@ -175,7 +175,7 @@ def sessionize(clean_events: DataFrame, num_chunks: int | None = None) -> DataFr
 
 
 def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
-    """Every clean event labelled with its documented session.
+    """Every clean event labelled with its strict session.
 
     Columns: userId, eventId, eventType, eventTime, ordinal (opens so far),
     inSession, sessionId (UUID of ``<userId>:<ordinal>`` in a session of a known
@@ -302,7 +302,7 @@ def purchase_touches_strict(strict_labels: DataFrame) -> DataFrame:
 
 
 def strict_sessions(strict_labels: DataFrame) -> DataFrame:
-    """One row per documented session of a known user.
+    """One row per strict session of a known user.
 
     userId, ordinal, sessionId, startTime (the open's time), endTime (latest event
     time), closed (ended by its closing ``app_close``), events, purchases,
@@ -334,7 +334,7 @@ def strict_sessions(strict_labels: DataFrame) -> DataFrame:
 
 
 def session_rule_violations(strict_labels: DataFrame) -> DataFrame:
-    """Users breaking the documented promise that sessions open, close and never overlap.
+    """Users breaking the promise that sessions open, close and never overlap.
 
     Per known user: sessions, unclosed (sessions not ended by a close, which
     includes overlapping ones), strayCloses (closes in no session) and outside

@@ -44,12 +44,12 @@ def _purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_clickstream(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid events with attributes parsed after the quote swap (coded convert task)."""
+    """Valid events with attributes parsed after the quote swap (compat mode)."""
     return _events(spark, folder, "compat")
 
 
 def clean_clickstream_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid events with attributes parsed directly (documented mode)."""
+    """Valid events with attributes parsed directly (strict mode)."""
     return _events(spark, folder, "strict")
 
 
@@ -96,36 +96,36 @@ def late_arrivals_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     return P.late_arrivals_by_shard(read_clickstream(spark, folder), read_purchases(spark, folder))
 
 
-# coded sessions and attribution ----------------------------------------------
+# compat sessions and attribution ----------------------------------------------
 
 
 def session_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event the coded sessionization considers, with its labels."""
+    """Every event the compat sessionization considers, with its labels."""
     return S.session_labels(_valid_events(spark, folder)).drop("purchaseId")
 
 
 def sessionize(spark: SparkSession, folder: str) -> DataFrame:
-    """Coded purchase touches: campaignId, channelId, purchaseId, sessionId."""
+    """Compat purchase touches: campaignId, channelId, purchaseId, sessionId."""
     return S.sessionize(_valid_events(spark, folder))
 
 
 def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Billing records joined to their coded touches."""
+    """Billing records joined to their compat touches."""
     return A.attribute_purchases(_purchases(spark, folder), S.sessionize(_valid_events(spark, folder)))
 
 
 def top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten campaigns with the most confirmed revenue, coded attribution."""
+    """Ten campaigns with the most confirmed revenue, compat attribution."""
     return R.top_campaigns(purchase_attribution(spark, folder))
 
 
 def campaign_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Confirmed revenue of every campaign, coded attribution."""
+    """Confirmed revenue of every campaign, compat attribution."""
     return R.campaign_revenue(purchase_attribution(spark, folder))
 
 
 def channel_session_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct purchasing sessions per channel and campaign, coded attribution."""
+    """Distinct purchasing sessions per channel and campaign, compat attribution."""
     return R.channel_session_counts(purchase_attribution(spark, folder))
 
 
@@ -135,80 +135,80 @@ def channel_session_counts_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def rank_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """Channels of each campaign dense-ranked by purchasing sessions, coded attribution."""
+    """Channels of each campaign dense-ranked by purchasing sessions, compat attribution."""
     return R.rank_channels(channel_session_counts(spark, folder))
 
 
 def top_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """Winning channels per campaign, coded attribution."""
+    """Winning channels per campaign, compat attribution."""
     return R.top_channels(purchase_attribution(spark, folder))
 
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean billing records no coded touch carries."""
+    """Clean billing records no compat touch carries."""
     return A.orphan_purchases(_purchases(spark, folder), S.sessionize(_valid_events(spark, folder)))
 
 
 def orphan_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Coded touches no clean billing record carries."""
+    """Compat touches no clean billing record carries."""
     return A.orphan_purchase_events(S.sessionize(_valid_events(spark, folder)), _purchases(spark, folder))
 
 
-# documented sessions and attribution -----------------------------------------
+# strict sessions and attribution -----------------------------------------
 
 
 def sessionize_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Every clean event labelled with its documented session."""
+    """Every clean event labelled with its strict session."""
     return S.sessionize_strict(_valid_events(spark, folder)).drop("purchaseId")
 
 
 def purchase_touches_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase events with their documented session, campaign and channel."""
+    """Purchase events with their strict session, campaign and channel."""
     return S.purchase_touches_strict(S.sessionize_strict(_valid_events(spark, folder)))
 
 
 def purchase_attribution_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Billing records joined to their documented touches."""
+    """Billing records joined to their strict touches."""
     return A.attribute_purchases(_purchases(spark, folder), purchase_touches_strict(spark, folder))
 
 
 def top_campaigns_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten campaigns with the most confirmed revenue, documented attribution."""
+    """Ten campaigns with the most confirmed revenue, strict attribution."""
     return R.top_campaigns(purchase_attribution_strict(spark, folder))
 
 
 def campaign_revenue_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Confirmed revenue of every campaign, documented attribution."""
+    """Confirmed revenue of every campaign, strict attribution."""
     return R.campaign_revenue(purchase_attribution_strict(spark, folder))
 
 
 def channel_session_counts_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct purchasing sessions per channel and campaign, documented attribution."""
+    """Distinct purchasing sessions per channel and campaign, strict attribution."""
     return R.channel_session_counts(purchase_attribution_strict(spark, folder))
 
 
 def rank_channels_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Channels of each campaign dense-ranked by purchasing sessions, documented attribution."""
+    """Channels of each campaign dense-ranked by purchasing sessions, strict attribution."""
     return R.rank_channels(channel_session_counts_strict(spark, folder))
 
 
 def top_channels_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Winning channels per campaign, documented attribution."""
+    """Winning channels per campaign, strict attribution."""
     return R.top_channels(purchase_attribution_strict(spark, folder))
 
 
 def strict_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """One summary row per documented session."""
+    """One summary row per strict session."""
     return S.strict_sessions(S.sessionize_strict(_valid_events(spark, folder)))
 
 
 def channel_all_session_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documented sessions opened per channel and campaign."""
+    """Strict sessions opened per channel and campaign."""
     return R.channel_all_session_counts(strict_sessions(spark, folder))
 
 
 def top_channels_all_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Channels that opened the most documented sessions per campaign."""
+    """Channels that opened the most strict sessions per campaign."""
     return R.top_channels_all_sessions(strict_sessions(spark, folder))
 
 
@@ -218,7 +218,7 @@ def session_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribution_mode_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase events credited differently by the coded and documented rules."""
+    """Purchase events credited differently by the compat and strict rules."""
     return A.attribution_mode_diff(
         S.session_labels(_valid_events(spark, folder)),
         S.sessionize_strict(_valid_events(spark, folder)),
@@ -240,12 +240,12 @@ def write_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Documented sessions per campaign and channel: opened, browsing, purchasing, revenue."""
+    """Strict sessions per campaign and channel: opened, browsing, purchasing, revenue."""
     labels = S.sessionize_strict(_valid_events(spark, folder))
     attribution = A.attribute_purchases(_purchases(spark, folder), S.purchase_touches_strict(labels))
     return R.campaign_funnel(labels, attribution)
 
 
 def daily_campaign_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Confirmed revenue per UTC billing date and campaign, coded attribution."""
+    """Confirmed revenue per UTC billing date and campaign, compat attribution."""
     return R.daily_campaign_revenue(purchase_attribution(spark, folder))

@@ -8,8 +8,8 @@ Tasks, each also including the ones before it:
 * ``top-channels``   each campaign's winning channel(s) by purchasing sessions
 * ``all``            both reports
 
-``mode`` chooses the session rules: ``compat`` (as coded; the default) or
-``strict`` (as documented). Reports go to ``<output>/<report>`` as Parquet, or
+``mode`` chooses the session rules: ``compat`` (the established rules; the default)
+or ``strict`` (sessions from an open to its close). Reports go to ``<output>/<report>`` as Parquet, or
 are printed when ``output`` is ``console``. Submit with::
 
     spark-submit -m clickcredit.plans.marketing --task all --mode compat \\

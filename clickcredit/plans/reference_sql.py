@@ -3,8 +3,8 @@
 Each constant is one self-contained query over the raw tables registered as
 views under their own names (``app_clickstream``, ``user_purchases``). They use
 plain per-user windows and no chunking, so they are an independent statement
-of the coded rules; the test suite runs them in DuckDB and compares the Spark
-jobs of :mod:`clickcredit.plans.batch` against them. Documented-mode jobs have
+of the compat rules; the test suite runs them in DuckDB and compares the Spark
+jobs of :mod:`clickcredit.plans.batch` against them. Strict-mode jobs have
 no entry: DuckDB's JSON reader does not accept single-quoted strings.
 """
 
@@ -34,10 +34,10 @@ _CLEAN_PURCHASES = """clean_purchases AS (
     WHERE billingCost >= 0
 )"""
 
-_CODED_LABELS = (
+_COMPAT_LABELS = (
     _CLEAN_EVENTS
     + """,
-coded_events AS (
+compat_events AS (
     SELECT userId, eventId, eventType, eventTime,
            CASE eventType WHEN 'app_open' THEN 0 WHEN 'app_close' THEN 2 ELSE 1 END AS typeRank,
            CASE WHEN eventType = 'app_open' THEN 1 ELSE 0 END AS isOpen,
@@ -47,20 +47,20 @@ coded_events AS (
     FROM clean_events
     WHERE json_type(j) = 'OBJECT'
 ),
-coded_running AS (
+compat_running AS (
     SELECT *,
            SUM(isOpen) OVER w AS ordinal,
            ROW_NUMBER() OVER w AS pos,
            LAST_VALUE(ownCampaign IGNORE NULLS) OVER w AS lastCampaign,
            LAST_VALUE(ownChannel IGNORE NULLS) OVER w AS lastChannel
-    FROM coded_events
+    FROM compat_events
     WINDOW w AS (
         PARTITION BY userId
         ORDER BY eventTime, typeRank, eventId NULLS FIRST, eventType NULLS FIRST,
                  ownCampaign NULLS FIRST, ownChannel NULLS FIRST, purchaseId NULLS FIRST
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
-coded_labels AS (
+compat_labels AS (
     SELECT userId, eventId, eventType, eventTime,
            CAST(ordinal AS BIGINT) AS ordinal,
            """
@@ -70,17 +70,17 @@ coded_labels AS (
            CASE WHEN pos > 1 AND isOpen = 0 THEN lastCampaign ELSE ownCampaign END AS campaignId,
            CASE WHEN pos > 1 AND isOpen = 0 THEN lastChannel ELSE ownChannel END AS channelId,
            purchaseId
-    FROM coded_running
+    FROM compat_running
 ),
 touches AS (
     SELECT campaignId, channelId, purchaseId, sessionId
-    FROM coded_labels
+    FROM compat_labels
     WHERE eventType = 'purchase'
 )"""
 )
 
 _ATTRIBUTION = (
-    _CODED_LABELS
+    _COMPAT_LABELS
     + """,
 """
     + _CLEAN_PURCHASES
@@ -176,14 +176,14 @@ FROM seen s
 
 SESSION_LABELS_SQL = (
     "WITH "
-    + _CODED_LABELS
+    + _COMPAT_LABELS
     + """
 SELECT userId, eventId, eventType, eventTime, ordinal, sessionId, continues, campaignId, channelId
-FROM coded_labels
+FROM compat_labels
 """
 )
 
-SESSIONIZE_SQL = "WITH " + _CODED_LABELS + "\nSELECT * FROM touches"
+SESSIONIZE_SQL = "WITH " + _COMPAT_LABELS + "\nSELECT * FROM touches"
 
 PURCHASE_ATTRIBUTION_SQL = "WITH " + _ATTRIBUTION + "\nSELECT * FROM attribution"
 

@@ -55,7 +55,7 @@ def ingest_new_shards(
             .distinct()
         )
         new = list_shard_files(spark, source_root, table).join(done, "shard", "left_anti")
-        # The driver plans the read of these files anyway; one row per new file.
+        # Spark's driver plans the read of these files anyway; one row per new file.
         new_files = new.orderBy("shard").collect()
         if not new_files:
             continue
