@@ -98,11 +98,15 @@ def _chunks(spark_df: DataFrame, num_chunks: int | None) -> int:
 # compat
 
 
-def session_labels(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def session_labels(
+    clean_events: DataFrame, num_chunks: int | None = None, purchases_only: bool = False
+) -> DataFrame:
     """Every event with a present attribute map, labelled by the compat rules.
 
     ``clean_events`` holds valid events whose ``attributes`` is either the parsed
     map or the raw text; text is parsed after the shuffle with the quote swap.
+    With ``purchases_only`` only purchase events are returned, and only they
+    (with one row per chunk segment for the carries) are materialized.
 
     Columns: userId, eventId, eventType, eventTime, ordinal (opens so far, 0 before
     the first), sessionId (UUID of the ordinal), continues (previous event has
@@ -119,7 +123,13 @@ def session_labels(clean_events: DataFrame, num_chunks: int | None = None) -> Da
         F.last("ownCampaign", ignorenulls=True).over(w).alias("localCampaign"),
         F.last("ownChannel", ignorenulls=True).over(w).alias("localChannel"),
         F.row_number().over(Window.partitionBy(C.CHUNK, USER).orderBy(*EVENT_ORDER)).alias("localPos"),
+        F.count(F.lit(1)).over(Window.partitionBy(C.CHUNK, USER)).alias("segmentRows"),
     )
+    if purchases_only:
+        # The last row of each segment holds its end state, which the carries need.
+        local = local.where(
+            (F.col("eventType") == PURCHASE) | (F.col("localPos") == F.col("segmentRows"))
+        )
     local = C.materialize(local)
 
     # Row numbers come from the same sorted pass as the running values, so the
@@ -138,6 +148,8 @@ def session_labels(clean_events: DataFrame, num_chunks: int | None = None) -> Da
     carries = C.carry_forward(cumulative, ["carryOpens", "carryCampaign", "carryChannel"])
     rows = C.attach_carry(local, carries, USER)
 
+    if purchases_only:
+        rows = rows.where(F.col("eventType") == PURCHASE)
     has_prev = (F.col("localPos") > 1) | F.col("carried").isNotNull()
     continues = F.when(has_prev, F.col("isOpen") == 0)
     ordinal = (F.coalesce(F.col("carryOpens"), F.lit(0)) + F.col("localOpens")).cast("bigint")
@@ -167,7 +179,7 @@ def purchase_touches(labels: DataFrame) -> DataFrame:
 
 def sessionize(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
     """Compat sessionization: every purchase event with a present map, labelled."""
-    return purchase_touches(session_labels(clean_events, num_chunks))
+    return purchase_touches(session_labels(clean_events, num_chunks, purchases_only=True))
 
 
 # ---------------------------------------------------------------------------
