@@ -1,6 +1,6 @@
 """The marketing reports job: source files to clean tables, attribution and reports.
 
-Tasks, each also including the ones before it:
+Tasks (every task converts first; the report tasks also build attribution):
 
 * ``convert``        source shards to clean Parquet tables
 * ``attribute``      purchase attribution, written once as a table
@@ -8,12 +8,14 @@ Tasks, each also including the ones before it:
 * ``top-channels``   each campaign's winning channel(s) by purchasing sessions
 * ``all``            both reports
 
-``mode`` chooses the session rules: ``compat`` (the established rules; the default)
-or ``strict`` (sessions from an open to its close). Reports go to ``<output>/<report>`` as Parquet, or
-are printed when ``output`` is ``console``. Submit with::
+``mode`` chooses the session rules: ``compat`` (the established rules; the
+default) or ``strict`` (sessions from an open to its close). Reports go to
+``<output>/<report>`` as Parquet, or are printed when ``output`` is
+``console``. Submit with the package shipped alongside::
 
-    spark-submit -m clickcredit.plans.marketing --task all --mode compat \\
-        --source s3a://bucket/raw --clean s3a://bucket/clean --output s3a://bucket/reports
+    spark-submit --py-files clickcredit.zip clickcredit/plans/marketing.py \\
+        --task all --mode compat --source s3a://bucket/raw \\
+        --clean s3a://bucket/clean --output s3a://bucket/reports
 """
 
 from __future__ import annotations
