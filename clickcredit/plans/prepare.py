@@ -8,6 +8,9 @@ files are decompressed only once.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +32,22 @@ def prepare_tables(
 
     Returns tableName, rowsRead (all source rows) and rowsWritten (clean rows).
     """
-    results = []
-    for name, schema, clean in (
+    tables = (
         (CLICKSTREAM, RAW_CLICKSTREAM, lambda df: clean_clickstream(df, mode)),
         (PURCHASES, RAW_PURCHASES, clean_purchases),
-    ):
+    )
+
+    def convert(name, schema, clean):
         raw = read_shards(spark, shard_glob(source_root, name), schema, name).drop("shard")
-        read_obs = Observation(f"{name}_read")
-        written_obs = Observation(f"{name}_written")
+        read_obs = Observation(f"{name}_read_{uuid.uuid4().hex[:8]}")
+        written_obs = Observation(f"{name}_written_{uuid.uuid4().hex[:8]}")
         observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
         cleaned = clean(observed).observe(written_obs, F.count(F.lit(1)).alias("rows"))
         write_table(cleaned, clean_table_path(clean_root, name))
-        results.append((name, read_obs.get["rows"], written_obs.get["rows"]))
+        return name, read_obs.get["rows"], written_obs.get["rows"]
+
+    # The two tables are independent jobs; submitting them together lets the
+    # scheduler fill the cluster with both tables' file tasks.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        results = list(pool.map(lambda t: convert(*t), tables))
     return spark.createDataFrame(results, "tableName string, rowsRead bigint, rowsWritten bigint")

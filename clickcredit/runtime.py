@@ -24,18 +24,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        _use_checkpoint_dir(spark, root, only_if_unset=True)
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
     if master.startswith("local"):
         root = tempfile.mkdtemp(prefix="clickcredit-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        _use_checkpoint_dir(spark, root, only_if_unset=False)
         return root
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def _use_checkpoint_dir(spark: SparkSession, root: str, only_if_unset: bool) -> None:
+    """Points the SparkContext at ``root`` for ``checkpoint()``; a remote (Connect)
+    session has no local SparkContext and takes the setting server-side."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    if not only_if_unset or sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/clickcredit/{purpose}-{uuid.uuid4().hex[:12]}"
