@@ -186,7 +186,9 @@ def sessionize(clean_events: DataFrame, num_chunks: int | None = None) -> DataFr
 # strict
 
 
-def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) -> DataFrame:
+def sessionize_strict(
+    clean_events: DataFrame, num_chunks: int | None = None, purchases_only: bool = False
+) -> DataFrame:
     """Every clean event labelled with its strict session.
 
     Columns: userId, eventId, eventType, eventTime, ordinal (opens so far),
@@ -195,7 +197,8 @@ def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) ->
     outside sessions), and purchaseId from the map.
 
     ``attributes`` may be the parsed map or the raw text, which is then parsed
-    directly after the shuffle.
+    directly after the shuffle. With ``purchases_only`` only purchase events are
+    returned, and only they (with one row per chunk segment) are materialized.
     """
     events = _keyed(clean_events).withColumn("isClose", F.col("eventType") == APP_CLOSE)
     ranged = C.split_into_chunks(events, USER, RANGE_KEYS, _chunks(events, num_chunks))
@@ -211,11 +214,28 @@ def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) ->
         F.last(F.when(F.col("isOpen") == 1, open_attrs), ignorenulls=True).over(w).alias("localOpen"),
         F.max(F.when(F.col("isClose"), F.col("eventTime"))).over(w).alias("localMaxClose"),
         F.row_number().over(Window.partitionBy(C.CHUNK, USER).orderBy(*EVENT_ORDER)).alias("localPos"),
+        F.count(F.lit(1)).over(Window.partitionBy(C.CHUNK, USER)).alias("segmentRows"),
     )
     # A close ends the session opened in this segment when it is later than that open.
     local = local.withColumn(
         "localCloses", F.coalesce(F.col("isClose") & (F.col("eventTime") > F.col("localOpenTime")), F.lit(False))
     )
+    # Within one group of opens: was the session closed by an earlier row, or by
+    # this one; and the latest close time before this row, which decides for rows
+    # before the segment's first open once the carried open time is known.
+    group = Window.partitionBy(C.CHUNK, USER, "localOpens").orderBy(*EVENT_ORDER)
+    before = group.rowsBetween(Window.unboundedPreceding, -1)
+    through = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = local.select(
+        "*",
+        F.coalesce(F.max("localCloses").over(before), F.lit(False)).alias("closedBefore"),
+        F.coalesce(F.max("localCloses").over(through), F.lit(False)).alias("closedThrough"),
+        F.max(F.when(F.col("isClose"), F.col("eventTime"))).over(before).alias("lastCloseBefore"),
+    )
+    if purchases_only:
+        local = local.where(
+            (F.col("eventType") == PURCHASE) | (F.col("localPos") == F.col("segmentRows"))
+        )
     local = C.materialize(local)
 
     end = F.struct(
@@ -223,22 +243,9 @@ def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) ->
         F.col("localOpenTime").alias("openTime"),
         F.col("localOpen").alias("open"),
         F.col("localMaxClose").alias("maxClose"),
+        F.col("closedThrough").alias("closedAfterOpen"),
     )
-    # For the chunk's last user: its last group of opens and whether a close ended
-    # it (true sorts above false).
-    last_group = F.max(F.struct(F.col(USER), F.col("localOpens"), F.col("localCloses"))).alias("lastGroup")
-    edges = C.chunk_edges(local, USER, "localPos", end, [last_group])
-    edges = edges.withColumn(
-        "state",
-        F.struct(
-            F.col("state.opens").alias("opens"),
-            F.col("state.openTime").alias("openTime"),
-            F.col("state.open").alias("open"),
-            F.col("state.maxClose").alias("maxClose"),
-            F.col("lastGroup.localCloses").alias("closedAfterOpen"),
-        ),
-    ).drop("lastGroup")
-    edges = C.chunk_runs(edges)
+    edges = C.chunk_runs(C.chunk_edges(local, USER, "localPos", end))
     rw = C.run_window()
     edges = edges.withColumn(
         "subrun", F.sum(F.when(F.col("state.opens") > 0, 1).otherwise(0)).over(rw)
@@ -264,19 +271,13 @@ def sessionize_strict(clean_events: DataFrame, num_chunks: int | None = None) ->
         cumulative, ["carryOpens", "carryOpenTime", "carryOpen", "carryClosed"]
     )
     rows = C.attach_carry(local, carries, USER)
+    if purchases_only:
+        rows = rows.where(F.col("eventType") == PURCHASE)
 
     has_local_open = F.col("localOpens") > 0
-    open_time_now = F.when(has_local_open, F.col("localOpenTime")).otherwise(F.col("carryOpenTime"))
-    rows = rows.withColumn(
-        "closes", F.coalesce(F.col("isClose") & (F.col("eventTime") > open_time_now), F.lit(False))
-    )
-    group = (
-        Window.partitionBy(C.CHUNK, USER, "localOpens")
-        .orderBy(*EVENT_ORDER)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    closed_before = F.coalesce(F.max("closes").over(group), F.lit(False)) | (
-        ~has_local_open & F.coalesce(F.col("carryClosed"), F.lit(False))
+    closed_before = F.when(has_local_open, F.col("closedBefore")).otherwise(
+        F.coalesce(F.col("carryClosed"), F.lit(False))
+        | F.coalesce(F.col("lastCloseBefore") > F.col("carryOpenTime"), F.lit(False))
     )
     ordinal = (F.coalesce(F.col("carryOpens"), F.lit(0)) + F.col("localOpens")).cast("bigint")
     in_session = (ordinal > 0) & ~closed_before

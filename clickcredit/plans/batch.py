@@ -164,7 +164,7 @@ def sessionize_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_touches_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase events with their strict session, campaign and channel."""
-    return S.purchase_touches_strict(S.sessionize_strict(_valid_events(spark, folder)))
+    return S.purchase_touches_strict(S.sessionize_strict(_valid_events(spark, folder), purchases_only=True))
 
 
 def purchase_attribution_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,8 +220,8 @@ def session_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 def attribution_mode_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase events credited differently by the compat and strict rules."""
     return A.attribution_mode_diff(
-        S.session_labels(_valid_events(spark, folder)),
-        S.sessionize_strict(_valid_events(spark, folder)),
+        S.session_labels(_valid_events(spark, folder), purchases_only=True),
+        S.sessionize_strict(_valid_events(spark, folder), purchases_only=True),
     )
 
 

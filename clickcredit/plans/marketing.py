@@ -45,7 +45,7 @@ def attribution_from_clean_tables(spark: SparkSession, clean_root: str, mode: st
     if mode == "compat":
         touches = S.sessionize(events)
     else:
-        touches = S.purchase_touches_strict(S.sessionize_strict(events))
+        touches = S.purchase_touches_strict(S.sessionize_strict(events, purchases_only=True))
     return A.attribute_purchases(purchases, touches)
 
 
