@@ -33,3 +33,30 @@ def test_labels_equal_plain_loops_on_whole_tables(spark, data_root, mode):
             expected = PY.strict_labels(_dicts(batch.clean_clickstream_strict(spark, folder)))
             got = batch.sessionize_strict(spark, folder)
         assert Counter(tuple(r) for r in got.collect()) == Counter(expected), folder
+
+
+def test_mode_diff_equals_plain_loops(spark, data_root):
+    for folder in _folders(data_root):
+        compat_rows = _dicts(batch.clean_clickstream(spark, folder))
+        strict = PY.strict_labels(_dicts(batch.clean_clickstream_strict(spark, folder)))
+        purchase_ids = {}
+        for r in compat_rows:
+            if r["attributes"] is not None and r["eventType"] == "purchase":
+                purchase_ids.setdefault((r["userId"], r["eventId"], r["eventTime"]), set()).add(
+                    r["attributes"].get("purchase_id")
+                )
+        strict_credit = {}
+        for user, event, kind, time, _, _, _, camp, chan in strict:
+            if kind == "purchase":
+                strict_credit.setdefault((user, event, time), set()).add((camp, chan))
+        expected = set()
+        for user, event, kind, time, _, _, _, camp, chan in PY.compat_labels(compat_rows):
+            if kind != "purchase":
+                continue
+            for s_camp, s_chan in strict_credit[(user, event, time)]:
+                for pid in purchase_ids[(user, event, time)]:
+                    if (camp, chan) != (s_camp, s_chan):
+                        expected.add((pid, camp, chan, s_camp, s_chan))
+        got = [tuple(r) for r in batch.attribution_mode_diff(spark, folder).collect()]
+        assert len(got) == len(set(got))
+        assert set(got) == expected, folder
