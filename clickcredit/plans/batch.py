@@ -10,6 +10,8 @@ Raw tables: ``app_clickstream`` (events), ``user_purchases`` (billing records),
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from clickcredit.operators import clean as CL
 from clickcredit.operators import profiles as P
 from clickcredit.operators import reports as R
 from clickcredit.operators import sessions as S
+from clickcredit.plans.prepare import write_quarantine
 from clickcredit.runtime import checkpoint_root
+from clickcredit.schemas import CLICKSTREAM, PURCHASES
 from clickcredit.sources.parquet import read_partitioned_by_date, write_partitioned_by_date
 from clickcredit.sources.tables import read_clickstream, read_purchases
 
@@ -58,14 +62,23 @@ def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return _purchases(spark, folder)
 
 
+def _quarantine_root(spark: SparkSession, folder: str) -> str:
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/clickcredit/quarantine-{key}"
+
+
 def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Events cleaning removes, with the reason."""
-    return CL.rejected_events(read_clickstream(spark, folder))
+    """Events cleaning removes, with the reason, written to the quarantine table
+    (below the session's checkpoint folder) and read back."""
+    rejected = CL.rejected_events(read_clickstream(spark, folder))
+    return write_quarantine(rejected, _quarantine_root(spark, folder), CLICKSTREAM)
 
 
 def rejected_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Billing records cleaning removes, with the reason."""
-    return CL.rejected_purchases(read_purchases(spark, folder))
+    """Billing records cleaning removes, with the reason, written to the quarantine
+    table and read back."""
+    rejected = CL.rejected_purchases(read_purchases(spark, folder))
+    return write_quarantine(rejected, _quarantine_root(spark, folder), PURCHASES)
 
 
 # profiles ------------------------------------------------------------------

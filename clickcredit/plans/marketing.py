@@ -66,7 +66,9 @@ def run(
     empty = spark.createDataFrame(
         [], "report string, campaignId string, channelId string, totalBilling double"
     )
-    prepare_tables(spark, source_root, clean_root, mode=mode).collect()
+    prepare_tables(
+        spark, source_root, clean_root, mode=mode, quarantine_root=f"{clean_root.rstrip('/')}/quarantine"
+    ).collect()
     if task == "convert":
         return empty
     attribution_path = f"{clean_root.rstrip('/')}/attribution_{mode}.parquet"

@@ -134,3 +134,17 @@ def test_reports_job_end_to_end_and_bad_arguments(spark, workdir):
         run_reports(spark, src, os.path.join(workdir, "c2"), "console", task="nope")
     with pytest.raises(ValueError):
         run_reports(spark, src, os.path.join(workdir, "c3"), "console", mode="loose")
+
+
+def test_convert_task_quarantines_rejected_rows(spark, workdir):
+    src, out, quarantine = (os.path.join(workdir, d) for d in ("src", "clean", "quarantine"))
+    _write_sources(src)
+    prepare_tables(spark, src, out, quarantine_root=quarantine)
+    events = spark.read.parquet(os.path.join(quarantine, f"{CLICKSTREAM}_rejected.parquet"))
+    assert sorted((r.eventId, r.reason) for r in events.collect()) == [
+        ("e4", "null_type"), ("e5", "null_time"), ("e6", "early_time")
+    ]
+    purchases = spark.read.parquet(os.path.join(quarantine, f"{PURCHASES}_rejected.parquet"))
+    assert sorted((r.purchaseId, r.reason) for r in purchases.collect()) == [
+        ("p2", "negative_cost"), ("p9", "null_cost")
+    ]
