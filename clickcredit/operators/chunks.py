@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.runtime import checkpoint_root
+from clickcredit.runtime import scratch_path
 
 CHUNK = "chunk"
 
@@ -38,15 +38,18 @@ def split_into_chunks(df: DataFrame, key: str, order: list[str], num_chunks: int
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes the chunked rows once to the session's checkpoint folder.
+    """Writes the chunked rows once, as Parquet, below the session's checkpoint folder.
 
     Spark may draw new range bounds each time a range exchange is evaluated, so
     the per-chunk summaries and the rows must come from one materialized copy.
-    A reliable checkpoint also cuts the lineage: a lost executor re-reads the
-    files instead of recomputing the scan, the shuffles and the windows.
+    The written table also cuts the lineage: a lost executor re-reads the files
+    instead of recomputing the scan, the shuffles and the windows. It is one
+    write job (a checkpoint of the same rows would compute them twice), the
+    files are compressed columns, and the planner sees their real size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "chunks")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def segment_window(key: str, order: list[str]) -> Window:
