@@ -86,3 +86,15 @@ def test_approximate_counts_close_to_exact(spark):
         assert abs(approx[k] - v) <= 0.05 * v
     assert approx[("ch", "empty")] == 0
     assert att.where(F.col("sessionId").isNull()).count() == 1
+
+
+def test_approximate_counts_on_shared_tables(spark, data_root):
+    from clickcredit.plans import batch
+
+    folder = f"{data_root}/sf0.01"
+    exact = {(r.channelId, r.campaignId): r.totalSessions for r in batch.channel_session_counts_strict(spark, folder).collect()}
+    att = batch.purchase_attribution_strict(spark, folder)
+    approx = {(r.channelId, r.campaignId): r.totalSessions for r in R.channel_session_counts_approx(att).collect()}
+    assert approx.keys() == exact.keys()
+    for k, v in exact.items():
+        assert abs(approx[k] - v) <= 0.05 * v
