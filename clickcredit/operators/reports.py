@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcredit.runtime import broadcast_if_small
+
 TOP_K = 10
 _MONEY = "decimal(28,6)"
 
@@ -47,16 +49,45 @@ def channel_session_counts(attribution: DataFrame) -> DataFrame:
     ).select("channelId", "campaignId", "totalSessions")
 
 
-def channel_session_counts_approx(attribution: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of :func:`channel_session_counts`.
+def channel_session_counts_approx(
+    attribution: DataFrame, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """:func:`channel_session_counts` with HyperLogLog++ sketches for large pairs.
 
     Each task keeps one fixed-size sketch per pair, so the shuffle no longer
-    grows with the number of distinct sessions. With ``rsd=0.01`` the estimates
-    stay well within 5% of the exact counts; an empty set estimates 0.
+    grows with the number of distinct sessions. With ``rsd=0.01`` large counts
+    stay well within 5% of the exact ones. For small counts a single hash
+    collision would already exceed that (one in 13 is 7.7%), so pairs whose
+    estimate is below ``exact_below`` are counted exactly in a second pass over
+    their rows only; those pairs hold few distinct sessions, so that pass is
+    cheap. An empty pair counts 0.
     """
-    return attribution.groupBy("channelId", "campaignId").agg(
-        F.approx_count_distinct("sessionId", rsd).alias("totalSessions")
-    ).select("channelId", "campaignId", "totalSessions")
+    keys = ["channelId", "campaignId"]
+    estimates = attribution.groupBy(*keys).agg(
+        F.approx_count_distinct("sessionId", rsd).alias("estimate")
+    )
+    small = broadcast_if_small(
+        estimates.where(F.col("estimate") < exact_below).select(
+            F.col("channelId").alias("_ch"), F.col("campaignId").alias("_ca")
+        )
+    )
+    pair = attribution["channelId"].eqNullSafe(small["_ch"]) & attribution["campaignId"].eqNullSafe(
+        small["_ca"]
+    )
+    exact = (
+        attribution.join(small, pair, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct("sessionId").alias("exact"))
+        .select(F.col("channelId").alias("_ch"), F.col("campaignId").alias("_ca"), "exact")
+    )
+    same = estimates["channelId"].eqNullSafe(exact["_ch"]) & estimates["campaignId"].eqNullSafe(
+        exact["_ca"]
+    )
+    return estimates.join(exact, same, "left").select(
+        estimates["channelId"],
+        estimates["campaignId"],
+        F.coalesce(F.col("exact"), F.col("estimate")).alias("totalSessions"),
+    )
 
 
 def rank_channels(counts: DataFrame) -> DataFrame:

@@ -98,3 +98,12 @@ def test_approximate_counts_on_shared_tables(spark, data_root):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_approximate_counts_use_sketches_for_large_pairs(spark):
+    rows = [(f"p{i}", None, 1.0, True, "big", "ch", f"s{i}") for i in range(3000)]
+    rows += [(f"q{i}", None, 1.0, True, "small", "ch", f"s{i % 13}") for i in range(50)]
+    att = _attribution(spark, rows)
+    got = {r.campaignId: r.totalSessions for r in R.channel_session_counts_approx(att, exact_below=100).collect()}
+    assert got["small"] == 13
+    assert abs(got["big"] - 3000) <= 150
