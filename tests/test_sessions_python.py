@@ -60,3 +60,23 @@ def test_mode_diff_equals_plain_loops(spark, data_root):
         got = [tuple(r) for r in batch.attribution_mode_diff(spark, folder).collect()]
         assert len(got) == len(set(got))
         assert set(got) == expected, folder
+
+
+def test_strict_sessions_equal_plain_loops(spark, data_root):
+    for folder in _folders(data_root):
+        labels = PY.strict_labels(_dicts(batch.clean_clickstream_strict(spark, folder)))
+        sessions = {}
+        for user, _, kind, time, ordinal, _, sid, camp, chan in labels:
+            if sid is None:
+                continue
+            s = sessions.setdefault(sid, [user, ordinal, sid, None, time, False, 0, 0, camp, chan])
+            s[4] = max(s[4], time)
+            s[6] += 1
+            s[7] += kind == "purchase"
+            if kind == "app_open":
+                s[3] = time
+        for _, _, kind, time, _, _, sid, _, _ in labels:
+            if sid is not None and kind == "app_close" and time > sessions[sid][3]:
+                sessions[sid][5] = True
+        got = sorted(tuple(r) for r in batch.strict_sessions(spark, folder).collect())
+        assert got == sorted(tuple(s) for s in sessions.values()), folder
