@@ -8,8 +8,9 @@ of all rows.
 
 Instead, rows are range-partitioned on ``(user, order...)`` into *chunks*:
 contiguous slices of the global order whose bounds Spark samples, so a hot user
-is cut into many chunks of ordinary size while small users stay whole. Windows
-then run per ``(chunk, user)`` segment. Only the first user of a chunk can have
+is cut into many chunks of ordinary size while small users stay whole. The
+chunked rows are stored once as a table bucketed by chunk, so the windows per
+``(chunk, user)`` segment read whole chunks without a second shuffle. Only the first user of a chunk can have
 history in earlier chunks, and only the last user of a chunk can continue into
 later ones, so a table with one row per chunk (its bound is the chunk count)
 carries each segment's end state forward. It is combined with a window over
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from clickcredit.runtime import scratch_path
 
 CHUNK = "chunk"
+# Bucket column of the stored chunk table; one value per chunk.
+BUCKET_KEY = "bucketKey"
 
 
 def split_into_chunks(df: DataFrame, key: str, order: list[str], num_chunks: int) -> DataFrame:
@@ -37,51 +40,72 @@ def split_into_chunks(df: DataFrame, key: str, order: list[str], num_chunks: int
     return df.repartitionByRange(num_chunks, *sort_keys).withColumn(CHUNK, F.spark_partition_id())
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes the chunked rows once, as Parquet, below the session's checkpoint folder.
+def write_chunk_table(df: DataFrame, key: str, order: list[str], num_chunks: int) -> DataFrame:
+    """Stores range-chunked rows as a table bucketed by chunk, and reads it back.
 
-    Spark may draw new range bounds each time a range exchange is evaluated, so
-    the per-chunk summaries and the rows must come from one materialized copy.
-    The written table also cuts the lineage: a lost executor re-reads the files
-    instead of recomputing the scan, the shuffles and the windows. It is one
-    write job (a checkpoint of the same rows would compute them twice), the
-    files are compressed columns, and the planner sees their real size.
+    Reading a bucketed table, Spark knows that each task holds whole chunks, so
+    windows over ``(chunk, key)`` run without another shuffle: the range
+    exchange is the only one. The table sits below the session's checkpoint
+    folder, so it also fixes the chunk assignment (Spark may draw new range
+    bounds each time a range exchange is evaluated) and cuts the lineage.
+
+    A bucket is ``pmod(hash(bucketKey), buckets)``. Each chunk gets as bucket
+    key the smallest number that hashes into the chunk's own bucket, so every
+    chunk fills exactly one bucket; a chunk without such a number (vanishingly
+    unlikely among ``20 x num_chunks`` candidates) keeps its own number and
+    shares a bucket, which changes only the balance, not the result.
     """
-    path = scratch_path(df.sparkSession, "chunks")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    candidates = spark.range(num_chunks * 20).select(
+        F.col("id").alias("bucketKey"),
+        F.pmod(F.hash(F.col("id")), F.lit(num_chunks)).cast("int").alias("_for"),
+    )
+    # At most num_chunks rows by construction.
+    keys = candidates.groupBy("_for").agg(F.min("bucketKey").alias("bucketKey"))
+    tagged = df.join(F.broadcast(keys), df[CHUNK] == keys["_for"], "left").select(
+        *df.columns, F.coalesce(F.col("bucketKey"), F.col(CHUNK).cast("bigint")).alias("bucketKey")
+    )
+    path = scratch_path(spark, "chunks")
+    name = "clickcredit_" + path.rsplit("/", 1)[1].replace("-", "_")
+    (
+        tagged.write.bucketBy(num_chunks, "bucketKey")
+        .sortBy(CHUNK, key, *order)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
+def segment(key: str, *more: str) -> Window:
+    """Window partitions of one ``(chunk, key)`` segment (and ``more`` columns).
+
+    The bucket key is listed too: it is a function of the chunk, so the groups
+    are the same, and it lets the stored table's bucketing satisfy the window
+    without a shuffle.
+    """
+    return Window.partitionBy(BUCKET_KEY, CHUNK, key, *more)
 
 
 def segment_window(key: str, order: list[str]) -> Window:
     """Rows of one ``(chunk, key)`` segment in order, up to the current row."""
-    return (
-        Window.partitionBy(CHUNK, key)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    return segment(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def chunk_edges(rows: DataFrame, key: str, position: str, end_state: Column, extra=None) -> DataFrame:
-    """One row per chunk: ``firstKey``, ``lastKey`` and ``state``, the ``end_state``
-    (a struct of running values) at the last row of the chunk's last key.
+def chunk_edges(segments: DataFrame, key: str, state: Column) -> DataFrame:
+    """One row per chunk: ``firstKey`` and ``lastKey`` of the chunk and ``state``,
+    the end state (a struct) of its last key's segment.
 
-    ``position`` numbers rows within each ``(chunk, key)`` segment in scan order.
-    ``extra`` may name further aggregates over the chunk's rows. Each task
-    combines its rows to one row per chunk before the shuffle, so the shuffle is
-    bounded by tasks times chunks. Null keys sort first, as in the range partitioning.
+    ``segments`` has one row per ``(chunk, key)``. Each task combines its rows to
+    one row per chunk before the shuffle. Null keys sort first, as in the range
+    partitioning.
     """
-    last_row = F.struct(F.col(key).alias("k"), F.col(position).alias("p"))
-    aggs = [
-        F.min_by(F.col(key), F.struct(F.col(key))).alias("firstKey"),
-        F.max_by(F.struct(F.col(key).alias("key"), end_state.alias("state")), last_row).alias("last"),
-    ] + list(extra or [])
-    edges = rows.groupBy(CHUNK).agg(*aggs)
+    k = F.struct(F.col(key))
+    edges = segments.groupBy(CHUNK).agg(
+        F.min_by(F.col(key), k).alias("firstKey"),
+        F.max_by(F.struct(F.col(key).alias("key"), state.alias("state")), k).alias("last"),
+    )
     return edges.select(
-        CHUNK,
-        "firstKey",
-        F.col("last.key").alias("lastKey"),
-        F.col("last.state").alias("state"),
-        *[c for c in edges.columns if c not in (CHUNK, "firstKey", "last")],
+        CHUNK, "firstKey", F.col("last.key").alias("lastKey"), F.col("last.state").alias("state")
     )
 
 

@@ -19,7 +19,8 @@ before closes, then event id. All null user ids form one user.
     UUID of ``<userId>:<n>``; campaign and channel are those of the session's open.
 
 Both are computed with the chunked scan of :mod:`clickcredit.operators.chunks`,
-so a user holding a large share of the rows is split across tasks.
+so a user holding a large share of the rows is split across tasks, with one
+range shuffle in all.
 """
 
 from __future__ import annotations
@@ -59,6 +60,15 @@ STRICT_LABEL_COLUMNS = [
 ]
 
 
+def _order_key():
+    return F.struct(*[F.col(c) for c in EVENT_ORDER])
+
+
+def _last_non_null(column: str):
+    """The latest non-null value of ``column`` in event order."""
+    return F.max_by(F.col(column), F.when(F.col(column).isNotNull(), _order_key()))
+
+
 def _keyed(events: DataFrame) -> DataFrame:
     """The columns the scan needs before the shuffle; attribute text stays unparsed."""
     return events.select(
@@ -105,8 +115,8 @@ def session_labels(
 
     ``clean_events`` holds valid events whose ``attributes`` is either the parsed
     map or the raw text; text is parsed after the shuffle with the quote swap.
-    With ``purchases_only`` only purchase events are returned, and only they
-    (with one row per chunk segment for the carries) are materialized.
+    With ``purchases_only`` only purchase events are returned; other rows are
+    dropped right after the windows, before the carries are joined.
 
     Columns: userId, eventId, eventType, eventTime, ordinal (opens so far, 0 before
     the first), sessionId (UUID of the ordinal), continues (previous event has
@@ -114,28 +124,31 @@ def session_labels(
     (carried when continues, else the event's own), and purchaseId from the map.
     """
     events = _keyed(clean_events.where(F.col("attributes").isNotNull()))
-    ranged = C.split_into_chunks(events, USER, RANGE_KEYS, _chunks(events, num_chunks))
-    ranged = _with_ids(ranged, "compat").where(F.col("hasAttributes"))
+    n = _chunks(events, num_chunks)
+    ranged = C.split_into_chunks(events, USER, RANGE_KEYS, n)
+    ranged = _with_ids(ranged, "compat").where(F.col("hasAttributes")).drop("hasAttributes")
+    stored = C.write_chunk_table(ranged, USER, EVENT_ORDER, n)
     w = C.segment_window(USER, EVENT_ORDER)
-    local = ranged.select(
+    local = stored.select(
         "*",
         F.sum("isOpen").over(w).alias("localOpens"),
         F.last("ownCampaign", ignorenulls=True).over(w).alias("localCampaign"),
         F.last("ownChannel", ignorenulls=True).over(w).alias("localChannel"),
-        F.row_number().over(Window.partitionBy(C.CHUNK, USER).orderBy(*EVENT_ORDER)).alias("localPos"),
-        F.count(F.lit(1)).over(Window.partitionBy(C.CHUNK, USER)).alias("segmentRows"),
+        F.row_number().over(C.segment(USER).orderBy(*EVENT_ORDER)).alias("localPos"),
     )
-    if purchases_only:
-        # The last row of each segment holds its end state, which the carries need.
-        local = local.where(
-            (F.col("eventType") == PURCHASE) | (F.col("localPos") == F.col("segmentRows"))
-        )
-    local = C.materialize(local)
-
-    # Row numbers come from the same sorted pass as the running values, so the
-    # highest one marks the segment's true last row even among exact duplicates.
-    end = F.struct("localOpens", "localCampaign", "localChannel")
-    edges = C.chunk_runs(C.chunk_edges(local, USER, "localPos", end))
+    # A segment's end state is plain aggregates of its rows: no window, no sort,
+    # and no shuffle, since the stored table is bucketed by chunk.
+    segments = stored.groupBy(C.BUCKET_KEY, C.CHUNK, USER).agg(
+        F.sum("isOpen").alias("opens"),
+        _last_non_null("ownCampaign").alias("lastCampaign"),
+        _last_non_null("ownChannel").alias("lastChannel"),
+    )
+    end = F.struct(
+        F.col("opens").alias("localOpens"),
+        F.col("lastCampaign").alias("localCampaign"),
+        F.col("lastChannel").alias("localChannel"),
+    )
+    edges = C.chunk_runs(C.chunk_edges(segments, USER, end))
     rw = C.run_window()
     cumulative = edges.select(
         C.CHUNK,
@@ -198,23 +211,21 @@ def sessionize_strict(
 
     ``attributes`` may be the parsed map or the raw text, which is then parsed
     directly after the shuffle. With ``purchases_only`` only purchase events are
-    returned, and only they (with one row per chunk segment) are materialized.
+    returned; other rows are dropped before the carries are joined.
     """
     events = _keyed(clean_events).withColumn("isClose", F.col("eventType") == APP_CLOSE)
-    ranged = C.split_into_chunks(events, USER, RANGE_KEYS, _chunks(events, num_chunks))
-    ranged = _with_ids(ranged, "strict")
+    n = _chunks(events, num_chunks)
+    ranged = C.split_into_chunks(events, USER, RANGE_KEYS, n)
+    stored = C.write_chunk_table(_with_ids(ranged, "strict"), USER, EVENT_ORDER, n)
     w = C.segment_window(USER, EVENT_ORDER)
     open_attrs = F.struct(F.col("ownCampaign").alias("campaign"), F.col("ownChannel").alias("channel"))
-    local = ranged.select(
+    local = stored.select(
         "*",
         F.sum("isOpen").over(w).alias("localOpens"),
         F.last(F.when(F.col("isOpen") == 1, F.col("eventTime")), ignorenulls=True)
         .over(w)
         .alias("localOpenTime"),
         F.last(F.when(F.col("isOpen") == 1, open_attrs), ignorenulls=True).over(w).alias("localOpen"),
-        F.max(F.when(F.col("isClose"), F.col("eventTime"))).over(w).alias("localMaxClose"),
-        F.row_number().over(Window.partitionBy(C.CHUNK, USER).orderBy(*EVENT_ORDER)).alias("localPos"),
-        F.count(F.lit(1)).over(Window.partitionBy(C.CHUNK, USER)).alias("segmentRows"),
     )
     # A close ends the session opened in this segment when it is later than that open.
     local = local.withColumn(
@@ -223,29 +234,33 @@ def sessionize_strict(
     # Within one group of opens: was the session closed by an earlier row, or by
     # this one; and the latest close time before this row, which decides for rows
     # before the segment's first open once the carried open time is known.
-    group = Window.partitionBy(C.CHUNK, USER, "localOpens").orderBy(*EVENT_ORDER)
+    group = C.segment(USER, "localOpens").orderBy(*EVENT_ORDER)
     before = group.rowsBetween(Window.unboundedPreceding, -1)
-    through = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = local.select(
         "*",
         F.coalesce(F.max("localCloses").over(before), F.lit(False)).alias("closedBefore"),
-        F.coalesce(F.max("localCloses").over(through), F.lit(False)).alias("closedThrough"),
         F.max(F.when(F.col("isClose"), F.col("eventTime"))).over(before).alias("lastCloseBefore"),
     )
-    if purchases_only:
-        local = local.where(
-            (F.col("eventType") == PURCHASE) | (F.col("localPos") == F.col("segmentRows"))
-        )
-    local = C.materialize(local)
-
+    # Segment end states as plain aggregates (see session_labels). Rows are
+    # ordered by time first, so a close later than the last open's time comes
+    # after that open: the session it opened is closed exactly when the
+    # segment's latest close time is later than the open's time.
+    segments = stored.groupBy(C.BUCKET_KEY, C.CHUNK, USER).agg(
+        F.sum("isOpen").alias("opens"),
+        F.max_by(
+            F.struct(F.col("eventTime").alias("time"), open_attrs.alias("attrs")),
+            F.when(F.col("isOpen") == 1, _order_key()),
+        ).alias("lastOpen"),
+        F.max(F.when(F.col("isClose"), F.col("eventTime"))).alias("maxClose"),
+    )
     end = F.struct(
-        F.col("localOpens").alias("opens"),
-        F.col("localOpenTime").alias("openTime"),
-        F.col("localOpen").alias("open"),
-        F.col("localMaxClose").alias("maxClose"),
-        F.col("closedThrough").alias("closedAfterOpen"),
+        F.col("opens").alias("opens"),
+        F.col("lastOpen.time").alias("openTime"),
+        F.col("lastOpen.attrs").alias("open"),
+        F.col("maxClose").alias("maxClose"),
+        F.coalesce(F.col("maxClose") > F.col("lastOpen.time"), F.lit(False)).alias("closedAfterOpen"),
     )
-    edges = C.chunk_runs(C.chunk_edges(local, USER, "localPos", end))
+    edges = C.chunk_runs(C.chunk_edges(segments, USER, end))
     rw = C.run_window()
     edges = edges.withColumn(
         "subrun", F.sum(F.when(F.col("state.opens") > 0, 1).otherwise(0)).over(rw)
