@@ -40,6 +40,22 @@ def split_into_chunks(df: DataFrame, key: str, order: list[str], num_chunks: int
     return df.repartitionByRange(num_chunks, *sort_keys).withColumn(CHUNK, F.spark_partition_id())
 
 
+_BUCKET_KEYS: dict[int, list[tuple[int, int]]] = {}
+
+
+def _bucket_keys(spark, num_chunks: int) -> list[tuple[int, int]]:
+    """(chunk, smallest number hashing into the chunk's bucket), at most
+    ``num_chunks`` pairs; computed once per chunk count with Spark's own hash."""
+    if num_chunks not in _BUCKET_KEYS:
+        candidates = spark.range(num_chunks * 20).select(
+            F.col("id").alias("bucketKey"),
+            F.pmod(F.hash(F.col("id")), F.lit(num_chunks)).cast("int").alias("_for"),
+        )
+        rows = candidates.groupBy("_for").agg(F.min("bucketKey").alias("bucketKey")).collect()
+        _BUCKET_KEYS[num_chunks] = [(r["_for"], r["bucketKey"]) for r in rows]
+    return _BUCKET_KEYS[num_chunks]
+
+
 def write_chunk_table(df: DataFrame, key: str, order: list[str], num_chunks: int) -> DataFrame:
     """Stores range-chunked rows as a table bucketed by chunk, and reads it back.
 
@@ -56,12 +72,7 @@ def write_chunk_table(df: DataFrame, key: str, order: list[str], num_chunks: int
     shares a bucket, which changes only the balance, not the result.
     """
     spark = df.sparkSession
-    candidates = spark.range(num_chunks * 20).select(
-        F.col("id").alias("bucketKey"),
-        F.pmod(F.hash(F.col("id")), F.lit(num_chunks)).cast("int").alias("_for"),
-    )
-    # At most num_chunks rows by construction.
-    keys = candidates.groupBy("_for").agg(F.min("bucketKey").alias("bucketKey"))
+    keys = spark.createDataFrame(_bucket_keys(spark, num_chunks), "_for int, bucketKey bigint")
     tagged = df.join(F.broadcast(keys), df[CHUNK] == keys["_for"], "left").select(
         *df.columns, F.coalesce(F.col("bucketKey"), F.col(CHUNK).cast("bigint")).alias("bucketKey")
     )
