@@ -159,10 +159,10 @@ def session_labels(
         F.last("state.localChannel", ignorenulls=True).over(rw).alias("carryChannel"),
     )
     carries = C.carry_forward(cumulative, ["carryOpens", "carryCampaign", "carryChannel"])
+    if purchases_only:
+        local = local.where(F.col("eventType") == PURCHASE)
     rows = C.attach_carry(local, carries, USER)
 
-    if purchases_only:
-        rows = rows.where(F.col("eventType") == PURCHASE)
     has_prev = (F.col("localPos") > 1) | F.col("carried").isNotNull()
     continues = F.when(has_prev, F.col("isOpen") == 0)
     ordinal = (F.coalesce(F.col("carryOpens"), F.lit(0)) + F.col("localOpens")).cast("bigint")
@@ -285,9 +285,9 @@ def sessionize_strict(
     carries = C.carry_forward(
         cumulative, ["carryOpens", "carryOpenTime", "carryOpen", "carryClosed"]
     )
-    rows = C.attach_carry(local, carries, USER)
     if purchases_only:
-        rows = rows.where(F.col("eventType") == PURCHASE)
+        local = local.where(F.col("eventType") == PURCHASE)
+    rows = C.attach_carry(local, carries, USER)
 
     has_local_open = F.col("localOpens") > 0
     closed_before = F.when(has_local_open, F.col("closedBefore")).otherwise(
