@@ -33,3 +33,12 @@ def test_no_python_evaluation_in_session_jobs(spark, data_root):
 def test_top_k_is_a_per_task_limit(spark, data_root):
     plan = _plan(batch.top_campaigns(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_session_windows_read_chunks_without_a_shuffle(spark, data_root):
+    import re
+
+    for job in (batch.session_labels, batch.sessionize_strict):
+        plan = _plan(job(spark, f"{data_root}/sf0.001"))
+        assert "Bucketed: true" in plan
+        assert not re.search(r"Exchange hashpartitioning\((bucketKey|chunk)#\d+L?, userId", plan)
