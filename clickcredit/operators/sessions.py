@@ -37,7 +37,7 @@ from clickcredit.functions.attributes import (
 from clickcredit.functions.ordering import EVENT_ORDER, RANGE_KEYS, event_type_rank
 from clickcredit.functions.uuids import name_uuid3
 from clickcredit.operators import chunks as C
-from clickcredit.runtime import shuffle_partitions
+from clickcredit.runtime import chunk_count
 from clickcredit.schemas import (
     APP_CLOSE,
     APP_OPEN,
@@ -101,7 +101,7 @@ def _with_ids(rows: DataFrame, mode: str) -> DataFrame:
 
 
 def _chunks(spark_df: DataFrame, num_chunks: int | None) -> int:
-    return num_chunks or shuffle_partitions(spark_df.sparkSession)
+    return num_chunks or chunk_count(spark_df.sparkSession)
 
 
 # ---------------------------------------------------------------------------

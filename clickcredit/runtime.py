@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, the default width of range chunks."""
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def chunk_count(spark: SparkSession) -> int:
+    """Number of range chunks for the session scans: the session option
+    ``clickcredit.chunks`` when set, else the shuffle partition count."""
+    value = spark.conf.get("clickcredit.chunks", None)
+    return int(value) if value else shuffle_partitions(spark)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
