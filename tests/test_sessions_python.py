@@ -80,3 +80,30 @@ def test_strict_sessions_equal_plain_loops(spark, data_root):
                 sessions[sid][5] = True
         got = sorted(tuple(r) for r in batch.strict_sessions(spark, folder).collect())
         assert got == sorted(tuple(s) for s in sessions.values()), folder
+
+
+def test_rule_violations_equal_plain_loops(spark, data_root):
+    for folder in _folders(data_root):
+        labels = PY.strict_labels(_dicts(batch.clean_clickstream_strict(spark, folder)))
+        opened, closed, users = {}, set(), {}
+        for user, _, kind, time, ordinal, in_session, _, _, _ in labels:
+            if user is None:
+                continue
+            u = users.setdefault(user, {"sessions": set(), "stray": 0, "outside": 0})
+            if in_session:
+                u["sessions"].add(ordinal)
+                if kind == "app_open":
+                    opened[(user, ordinal)] = time
+                elif kind == "app_close" and time > opened[(user, ordinal)]:
+                    closed.add((user, ordinal))
+            elif kind == "app_close":
+                u["stray"] += 1
+            elif kind != "app_open":
+                u["outside"] += 1
+        expected = set()
+        for user, u in users.items():
+            unclosed = sum((user, o) not in closed for o in u["sessions"])
+            if unclosed + u["stray"] + u["outside"] > 0:
+                expected.add((user, len(u["sessions"]), unclosed, u["stray"], u["outside"]))
+        got = {tuple(r) for r in batch.session_rule_violations(spark, folder).collect()}
+        assert got == expected, folder
