@@ -107,3 +107,22 @@ def test_rule_violations_equal_plain_loops(spark, data_root):
                 expected.add((user, len(u["sessions"]), unclosed, u["stray"], u["outside"]))
         got = {tuple(r) for r in batch.session_rule_violations(spark, folder).collect()}
         assert got == expected, folder
+
+
+def test_all_session_engagement_equals_plain_loops(spark, data_root):
+    for folder in _folders(data_root):
+        labels = PY.strict_labels(_dicts(batch.clean_clickstream_strict(spark, folder)))
+        sessions = {}
+        for _, _, kind, _, _, _, sid, camp, chan in labels:
+            if sid is None:
+                continue
+            s = sessions.setdefault(sid, [camp, chan, False])
+            s[2] = s[2] or kind == "purchase"
+        expected = Counter()
+        buying = Counter()
+        for camp, chan, bought in sessions.values():
+            expected[(chan, camp)] += 1
+            buying[(chan, camp)] += bought
+        got = {(r.channelId, r.campaignId): (r.totalSessions, r.purchasingSessions)
+               for r in batch.channel_all_session_counts(spark, folder).collect()}
+        assert got == {k: (v, buying[k]) for k, v in expected.items()}, folder
