@@ -184,3 +184,12 @@ def distinct_per_text(values: np.ndarray, texts: np.ndarray, count: int) -> tupl
     new[1:] = (values[1:] != values[:-1]) | (texts[1:] != texts[:-1])
     values, texts = values[new], texts[new]
     return values, np.searchsorted(texts, np.arange(count + 1))
+
+
+def without_spans(text: str | None, spans: np.ndarray | None) -> str | None:
+    """``text`` less the given byte spans: start, end, start, end and so on, in order."""
+    if text is None or spans is None or not len(spans):
+        return text
+    data = text.encode()
+    edges = [0, *map(int, spans), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "replace")
