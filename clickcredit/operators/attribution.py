@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcredit.schemas import ATTRIBUTION_COLUMNS, PURCHASE, PURCHASE_COLUMNS, TOUCH_COLUMNS
+from clickcredit.functions.attributes import attribute
+from clickcredit.schemas import ATTRIBUTION_COLUMNS, PURCHASE, PURCHASE_COLUMNS, PURCHASE_KEY, TOUCH_COLUMNS
 
 
 def attribute_purchases(purchases: DataFrame, touches: DataFrame) -> DataFrame:
@@ -25,6 +26,13 @@ def attribute_purchases(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     return p.join(t, "purchaseId", "inner").select(*ATTRIBUTION_COLUMNS)
 
 
+def purchase_event_ids(clean_events: DataFrame) -> DataFrame:
+    """``purchaseId`` of every purchase event with an attribute map; these are the ids
+    of all compat touches, without forming sessions."""
+    events = clean_events.where((F.col("eventType") == PURCHASE) & F.col("attributes").isNotNull())
+    return events.select(attribute(F.col("attributes"), PURCHASE_KEY).alias("purchaseId"))
+
+
 def orphan_purchases(purchases: DataFrame, touches: DataFrame) -> DataFrame:
     """Clean billing records no touch carries the id of (null ids always included).
 

@@ -80,7 +80,6 @@ def write_chunk_table(df: DataFrame, key: str, order: list[str], num_chunks: int
     name = "clickcredit_" + path.rsplit("/", 1)[1].replace("-", "_")
     (
         tagged.write.bucketBy(num_chunks, "bucketKey")
-        .sortBy(CHUNK, key, *order)
         .option("path", path)
         .saveAsTable(name)
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.attributes import parse_attributes_direct, parse_attributes_swapped
 from clickcredit.operators.clean import valid_event
-from clickcredit.runtime import broadcast_if_small
 from clickcredit.schemas import CLICKSTREAM, PURCHASES
 
 
@@ -32,10 +31,11 @@ def attribute_parse_failures(raw_events: DataFrame) -> DataFrame:
 
 def attribute_key_profile(clean_events: DataFrame) -> DataFrame:
     """Per (eventType, attrKey): events whose map holds the key, and how many
-    with a non-null value. Keys and types compare exactly."""
-    entries = clean_events.select(
-        "eventType", F.explode(F.col("attributes")).alias("attrKey", "attrValue")
-    )
+    with a non-null value. An event counts once per key, also where its text repeats
+    the key. Keys and types compare exactly."""
+    keys = F.array_distinct(F.map_keys("attributes"))
+    entries = clean_events.select("eventType", "attributes", F.explode(keys).alias("attrKey"))
+    entries = entries.withColumn("attrValue", F.col("attributes").getItem(F.col("attrKey")))
     return entries.groupBy("eventType", "attrKey").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("attrValue").alias("nonNullValues"),
@@ -83,8 +83,7 @@ def late_arrivals_by_shard(raw_events: DataFrame, raw_purchases: DataFrame) -> D
     of the same table.
 
     Shard summaries (one row per shard) are combined with a window and joined
-    back to the rows, broadcast after a size check; the rows themselves are
-    only scanned and aggregated.
+    back to the rows; the rows themselves are only scanned and aggregated.
     """
     rows = raw_events.select(
         F.lit(CLICKSTREAM).alias("tableName"), "shard", F.col("eventTime").alias("t")
@@ -98,7 +97,7 @@ def late_arrivals_by_shard(raw_events: DataFrame, raw_purchases: DataFrame) -> D
         F.count(F.when(F.col("t").isNull(), 1)).alias("nullTimes"),
         F.min("t").alias("minTime"),
         F.max("t").alias("maxTime"),
-    ).cache()
+    )
     earlier = Window.partitionBy("tableName").orderBy("shard").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -107,7 +106,6 @@ def late_arrivals_by_shard(raw_events: DataFrame, raw_purchases: DataFrame) -> D
         F.col("shard").alias("_shard"),
         F.max("maxTime").over(earlier).alias("seenBefore"),
     )
-    seen = broadcast_if_small(seen)
     late = (
         rows.join(
             seen, (rows["tableName"] == seen["_table"]) & (rows["shard"] == seen["_shard"]), "inner"

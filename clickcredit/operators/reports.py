@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcredit.runtime import broadcast_if_small
+from clickcredit.functions.attributes import attribute
+from clickcredit.schemas import APP_OPEN, CAMPAIGN_KEY, CHANNEL_KEY
 
 TOP_K = 10
 _MONEY = "decimal(28,6)"
@@ -49,44 +50,17 @@ def channel_session_counts(attribution: DataFrame) -> DataFrame:
     ).select("channelId", "campaignId", "totalSessions")
 
 
-def channel_session_counts_approx(
-    attribution: DataFrame, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """:func:`channel_session_counts` with HyperLogLog++ sketches for large pairs.
+def channel_session_counts_approx(attribution: DataFrame, log_buckets: int = 16) -> DataFrame:
+    """:func:`channel_session_counts` from HyperLogLog sketches.
 
-    Each task keeps one fixed-size sketch per pair, so the shuffle no longer
-    grows with the number of distinct sessions. With ``rsd=0.01`` large counts
-    stay well within 5% of the exact ones. For small counts a single hash
-    collision would already exceed that (one in 13 is 7.7%), so pairs whose
-    estimate is below ``exact_below`` are counted exactly in a second pass over
-    their rows only; those pairs hold few distinct sessions, so that pass is
-    cheap. An empty pair counts 0.
+    Each task keeps one sketch of bounded size per pair, so the shuffle does not
+    grow with the number of distinct sessions. Sketches of few sessions hold them
+    all and count exactly; with ``log_buckets=16`` large counts are within 1%. A
+    pair without sessions counts 0.
     """
-    keys = ["channelId", "campaignId"]
-    estimates = attribution.groupBy(*keys).agg(
-        F.approx_count_distinct("sessionId", rsd).alias("estimate")
-    )
-    small = broadcast_if_small(
-        estimates.where(F.col("estimate") < exact_below).select(
-            F.col("channelId").alias("_ch"), F.col("campaignId").alias("_ca")
-        )
-    )
-    pair = attribution["channelId"].eqNullSafe(small["_ch"]) & attribution["campaignId"].eqNullSafe(
-        small["_ca"]
-    )
-    exact = (
-        attribution.join(small, pair, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("sessionId").alias("exact"))
-        .select(F.col("channelId").alias("_ch"), F.col("campaignId").alias("_ca"), "exact")
-    )
-    same = estimates["channelId"].eqNullSafe(exact["_ch"]) & estimates["campaignId"].eqNullSafe(
-        exact["_ca"]
-    )
-    return estimates.join(exact, same, "left").select(
-        estimates["channelId"],
-        estimates["campaignId"],
-        F.coalesce(F.col("exact"), F.col("estimate")).alias("totalSessions"),
+    sketch = F.hll_sketch_agg("sessionId", F.lit(log_buckets))
+    return attribution.groupBy("channelId", "campaignId").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("totalSessions")
     )
 
 
@@ -139,6 +113,21 @@ def top_channels_all_sessions(sessions: DataFrame) -> DataFrame:
     return top_channels_from_counts(channel_all_session_counts(sessions))
 
 
+def top_channels_by_opens(clean_events: DataFrame) -> DataFrame:
+    """:func:`top_channels_all_sessions` straight from clean events.
+
+    Every open of a known user starts one session with the open's campaign and
+    channel, so counting opens is enough and no session has to be formed.
+    ``attributes`` is the directly parsed map.
+    """
+    opens = clean_events.where((F.col("eventType") == APP_OPEN) & F.col("userId").isNotNull())
+    counts = opens.groupBy(
+        attribute(F.col("attributes"), CHANNEL_KEY).alias("channelId"),
+        attribute(F.col("attributes"), CAMPAIGN_KEY).alias("campaignId"),
+    ).agg(F.count(F.lit(1)).alias("totalSessions"))
+    return top_channels_from_counts(counts)
+
+
 def campaign_funnel(strict_labels: DataFrame, strict_attribution: DataFrame) -> DataFrame:
     """Per (campaignId, channelId) of strict sessions: how far sessions get.
 

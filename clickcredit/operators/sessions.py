@@ -70,7 +70,7 @@ def _last_non_null(column: str):
 
 
 def _keyed(events: DataFrame) -> DataFrame:
-    """The columns the scan needs before the shuffle; attribute text stays unparsed."""
+    """The columns the scan needs, with the attributes still whole."""
     return events.select(
         USER,
         "eventId",
@@ -85,8 +85,8 @@ def _keyed(events: DataFrame) -> DataFrame:
 def _with_ids(rows: DataFrame, mode: str) -> DataFrame:
     """Reduces the attributes to the three ids, parsing text in the given mode.
 
-    Runs after the range shuffle, so the shuffle's sampling pass never parses
-    JSON and the map never crosses the network.
+    Runs before the range shuffle, so only short ids cross the network, never the
+    attribute text.
     """
     a = F.col("attributes")
     if isinstance(rows.schema["attributes"].dataType, T.StringType):
@@ -114,19 +114,23 @@ def session_labels(
     """Every event with a present attribute map, labelled by the compat rules.
 
     ``clean_events`` holds valid events whose ``attributes`` is either the parsed
-    map or the raw text; text is parsed after the shuffle with the quote swap.
-    With ``purchases_only`` only purchase events are returned; other rows are
-    dropped right after the windows, before the carries are joined.
+    map or the raw text; text is parsed with the quote swap. With
+    ``purchases_only`` only purchase events are returned, and events that carry
+    nothing on to them are dropped before the shuffle; ``continues`` then tells of
+    the events that are left.
 
     Columns: userId, eventId, eventType, eventTime, ordinal (opens so far, 0 before
     the first), sessionId (UUID of the ordinal), continues (previous event has
     the same ordinal; null on the user's first event), campaignId and channelId
     (carried when continues, else the event's own), and purchaseId from the map.
     """
-    events = _keyed(clean_events.where(F.col("attributes").isNotNull()))
+    events = _with_ids(_keyed(clean_events.where(F.col("attributes").isNotNull())), "compat")
+    events = events.where(F.col("hasAttributes")).drop("hasAttributes")
+    if purchases_only:
+        carried = F.col("ownCampaign").isNotNull() | F.col("ownChannel").isNotNull()
+        events = events.where(F.col("eventType").isin(APP_OPEN, PURCHASE) | carried)
     n = _chunks(events, num_chunks)
     ranged = C.split_into_chunks(events, USER, RANGE_KEYS, n)
-    ranged = _with_ids(ranged, "compat").where(F.col("hasAttributes")).drop("hasAttributes")
     stored = C.write_chunk_table(ranged, USER, EVENT_ORDER, n)
     w = C.segment_window(USER, EVENT_ORDER)
     local = stored.select(
@@ -210,13 +214,15 @@ def sessionize_strict(
     outside sessions), and purchaseId from the map.
 
     ``attributes`` may be the parsed map or the raw text, which is then parsed
-    directly after the shuffle. With ``purchases_only`` only purchase events are
-    returned; other rows are dropped before the carries are joined.
+    directly. With ``purchases_only`` only purchase events are returned, and all
+    but opens, closes and purchases are dropped before the shuffle.
     """
-    events = _keyed(clean_events).withColumn("isClose", F.col("eventType") == APP_CLOSE)
+    if purchases_only:
+        clean_events = clean_events.where(F.col("eventType").isin(APP_OPEN, APP_CLOSE, PURCHASE))
+    events = _with_ids(_keyed(clean_events), "strict").withColumn("isClose", F.col("eventType") == APP_CLOSE)
     n = _chunks(events, num_chunks)
     ranged = C.split_into_chunks(events, USER, RANGE_KEYS, n)
-    stored = C.write_chunk_table(_with_ids(ranged, "strict"), USER, EVENT_ORDER, n)
+    stored = C.write_chunk_table(ranged, USER, EVENT_ORDER, n)
     w = C.segment_window(USER, EVENT_ORDER)
     open_attrs = F.struct(F.col("ownCampaign").alias("campaign"), F.col("ownChannel").alias("channel"))
     local = stored.select(

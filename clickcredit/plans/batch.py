@@ -33,7 +33,7 @@ def _events(spark: SparkSession, folder: str, mode: str = "compat") -> DataFrame
 
 def _valid_events(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events with attribute text still unparsed; the session jobs parse it
-    after their shuffle."""
+    and keep the ids they need."""
     raw = read_clickstream(spark, folder)
     return raw.where(CL.valid_event()).select(
         "userId", "eventId", "eventType", F.col("eventTime").cast("timestamp").alias("eventTime"), "attributes"
@@ -62,9 +62,14 @@ def clean_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return _purchases(spark, folder)
 
 
-def _quarantine_root(spark: SparkSession, folder: str) -> str:
+def _output_path(spark: SparkSession, name: str, folder: str) -> str:
+    """Where the table ``name`` made from ``folder`` is kept; one for each folder."""
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/clickcredit/quarantine-{key}"
+    return f"{checkpoint_root(spark)}/clickcredit/{name}-{key}"
+
+
+def _quarantine_root(spark: SparkSession, folder: str) -> str:
+    return _output_path(spark, "quarantine", folder)
 
 
 def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +164,7 @@ def top_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Clean billing records no compat touch carries."""
-    return A.orphan_purchases(_purchases(spark, folder), S.sessionize(_valid_events(spark, folder)))
+    return A.orphan_purchases(_purchases(spark, folder), A.purchase_event_ids(_events(spark, folder)))
 
 
 def orphan_purchase_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +227,7 @@ def channel_all_session_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_channels_all_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Channels that opened the most strict sessions per campaign."""
-    return R.top_channels_all_sessions(strict_sessions(spark, folder))
+    return R.top_channels_by_opens(_events(spark, folder, "strict"))
 
 
 def session_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +248,9 @@ def attribution_mode_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_clean_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the clean clickstream partitioned by UTC event date below the
-    session's checkpoint folder, replacing earlier output, and reads it back."""
-    path = f"{checkpoint_root(spark)}/clickcredit/clean_clickstream_by_date"
+    session's checkpoint folder, replacing earlier output of the same input folder,
+    and reads it back."""
+    path = _output_path(spark, "clean_clickstream_by_date", folder)
     write_partitioned_by_date(_events(spark, folder), path)
     return read_partitioned_by_date(spark, path)
 

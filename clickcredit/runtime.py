@@ -1,12 +1,10 @@
-"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: partition counts and shared scratch folders."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -24,46 +22,29 @@ def chunk_count(spark: SparkSession) -> int:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or keep intermediate tables write below it. On a
-    local master with no folder configured a private temporary folder is set, so
-    tests work; on a cluster the setting is required, because a machine-local
-    folder would not be visible to other executors.
+    Jobs that must cut lineage or keep intermediate tables write below it. Where it
+    is not set, a folder in the session's warehouse is used and set, since all
+    executors share that one too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        _use_checkpoint_dir(spark, root, only_if_unset=True)
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="clickcredit-")
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/clickcredit-scratch"
         spark.conf.set("spark.checkpoint.dir", root)
-        _use_checkpoint_dir(spark, root, only_if_unset=False)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    _use_checkpoint_dir(spark, root)
+    return root.rstrip("/")
 
 
-def _use_checkpoint_dir(spark: SparkSession, root: str, only_if_unset: bool) -> None:
+def _use_checkpoint_dir(spark: SparkSession, root: str) -> None:
     """Points the SparkContext at ``root`` for ``checkpoint()``; a remote (Connect)
     session has no local SparkContext and takes the setting server-side."""
     try:
         sc = spark.sparkContext
     except Exception:
         return
-    if not only_if_unset or sc.getCheckpointDir() is None:
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/clickcredit/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs are left to a shuffle join.
-
-    Callers use it for tables whose size follows the number of files or shards,
-    which is small in practice but not bounded by construction.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -69,14 +69,14 @@ def ingest_new_shards(
             .parquet(target)
         )
         _record(spark, ledger_path, table, shards)
-        counts = (
-            spark.read.parquet(target)
-            .where(F.col("shard").isin(shards))
-            .groupBy("shard")
-            .agg(F.count(F.lit(1)).alias("rowsLoaded"))
-            .select(F.lit(table).alias("tableName"), "shard", "rowsLoaded")
+        recorded = spark.createDataFrame([(int(s),) for s in shards], "shard bigint")
+        # A file without rows leaves no partition; it was loaded all the same.
+        stored = spark.read.schema(rows.schema).parquet(target).groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+        loaded.append(
+            recorded.join(stored, "shard", "left").select(
+                F.lit(table).alias("tableName"), "shard", F.coalesce("n", F.lit(0)).cast("bigint").alias("rowsLoaded")
+            )
         )
-        loaded.append(counts)
     if not loaded:
         schema = "tableName string, shard bigint, rowsLoaded bigint"
         return spark.createDataFrame([], schema)

@@ -1,34 +1,43 @@
 from datetime import datetime
 
+import pytest
 
 from clickcredit.operators import clean as CL
+from clickcredit.operators import profiles as P
 from fixtures import raw_events, raw_purchases
 
 
-def _first_rows(spark):
-    # Made-up events in the shape of the app's clickstream.
-    return raw_events(
-        spark,
-        [
-            ("first", "ev1", "app_open", datetime(2020, 12, 13, 15, 43, 30), "{'campaign_id': 1, 'channel_id': 'Google Ads'}"),
-            ("first", "ev2", "purchase", datetime(2020, 12, 13, 15, 44, 30), "{'purchase_id': 'pp1'}"),
-            ("second", "ev1", "app_open", datetime(1972, 5, 1, 8, 0, 0), "{'campaign_id': 1, 'channel_id': 'Google Ads'}"),
-            ("first", "ev3", "purchase", datetime(2020, 12, 13, 15, 44, 30), None),
-            (None, None, None, None, None),
-        ],
-    )
+def test_cleaning_keeps_zero_nan_and_repeated_costs(spark):
+    # Made-up costs around the limit.
+    day = datetime(2026, 4, 9)
+    costs = [-0.01, 0.0, None, float("nan"), 7.25, 7.25]
+    kept = CL.clean_purchases(raw_purchases(spark, [("basket", day, c, True) for c in costs])).collect()
+    assert sorted(str(r.billingCost) for r in kept) == ["0.0", "7.25", "7.25", "nan"]
 
 
-def test_cleaning_keeps_three_of_five_events(spark):
-    assert CL.clean_clickstream(_first_rows(spark)).count() == 3
+@pytest.mark.parametrize("mode", ["compat", "strict"])
+def test_only_one_whole_json_object_gives_a_map(spark, mode):
+    # Made-up attribute texts; all but the first three are not one valid object.
+    texts = ['{"a": 1}', "{}", ' {"a": {"b": [1]}} ', '{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": NaN}', '{"a": 1', "[]", "[1]", "", "null", None, '{"a": 1}]', '{"a":1},{"end":"1"}]']
+    rows = [("u", f"e{k:02d}", "app_open", datetime(2026, 4, 9), t) for k, t in enumerate(texts)]
+    got = CL.clean_clickstream(raw_events(spark, rows), mode).orderBy("eventId").collect()
+    assert [r.attributes for r in got] == [{"a": "1"}, {}, {"a": '{"b":[1]}'}] + [None] * 12
 
 
-def test_cleaning_keeps_zero_cost_and_repeated_ids(spark):
-    p = raw_purchases(
-        spark,
-        [("pp", datetime(2021, 1, 1), 845.98, False), ("pp", datetime(2021, 1, 1), -1.0, False), ("pp", datetime(2021, 1, 1), 0.0, False)],
-    )
-    assert CL.clean_purchases(p).count() == 2
+def test_parse_failures_and_key_profile(spark):
+    # Made-up events: trailing text, an apostrophe in a value, and a repeated key.
+    day = datetime(2026, 4, 9)
+    rows = [
+        ("u", "tail", "search_product", day, "{'query': 'tea'} tea"),
+        ("u", "mark", "search_product", day, '{"query": "cook\'s knife"}'),
+        ("u", "twice", "search_product", day, "{'query': 'tea', 'query': 'pot'}"),
+        ("u", "none", "search_product", day, None),
+        ("u", "blank", "search_product", day, "{'query': null}"),
+    ]
+    failures = P.attribute_parse_failures(raw_events(spark, rows)).collect()
+    assert {(r.eventId, r.directParses) for r in failures} == {("tail", False), ("mark", True)}
+    (profile,) = P.attribute_key_profile(CL.clean_clickstream(raw_events(spark, rows))).collect()
+    assert tuple(profile) == ("search_product", "query", 2, 1)
 
 
 def test_time_floor_is_exclusive_and_types_required(spark):

@@ -148,3 +148,18 @@ def test_convert_task_quarantines_rejected_rows(spark, workdir):
     assert sorted((r.purchaseId, r.reason) for r in purchases.collect()) == [
         ("p2", "negative_cost"), ("p9", "null_cost")
     ]
+
+
+def test_a_range_without_files_has_no_rows(spark, workdir):
+    _write_sources(workdir)
+    got = scan_shard_range(spark, workdir, CLICKSTREAM, RAW_CLICKSTREAM, 50, 60)
+    assert got.count() == 0 and got.columns[-1] == "shard"
+
+
+def test_a_shard_with_only_a_header_counts_as_loaded(spark, workdir):
+    _write_sources(workdir)
+    write_shard(workdir, CLICKSTREAM, 7, CLICKSTREAM_COLUMNS, [], mtime=1_700_000_007)
+    ledger = f"{workdir}/ledger"
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(ledger)
+    loaded = ingest_new_shards(spark, workdir, f"{workdir}/target", ledger, (CLICKSTREAM,)).collect()
+    assert {(r.shard, r.rowsLoaded) for r in loaded} == {(1, 4), (2, 4), (4, 1), (7, 0)}

@@ -8,24 +8,20 @@ ATTRIBUTION_DDL = (
     "campaignId string, channelId string, sessionId string"
 )
 
-CONFIRMED = [("81", 964.35), ("81", 100.00), ("34", 912.69), ("71", 760.50), ("63", 692.95),
-             ("49", 663.34), ("64", 629.38), ("61", 376.40), ("25", 320.88), ("13", 307.50),
-             ("51", 180.41), ("11", 154.27), ("88", 73.04)]
-UNCONFIRMED = [("49", 932.27), ("96", 911.47), ("16", 685.84), ("2", 576.03), ("50", 342.11),
-               ("76", 159.57), ("79", 112.63), ("29", 87.90)]
-
 
 def _attribution(spark, rows):
     return spark.createDataFrame(rows, ATTRIBUTION_DDL).select(*ATTRIBUTION_COLUMNS)
 
 
 def test_top_campaigns_counts_only_confirmed_revenue(spark):
-    rows = [(f"p{i}", None, cost, True, c, "ch", f"s{i}") for i, (c, cost) in enumerate(CONFIRMED)]
-    rows += [(f"q{i}", None, cost, False, c, "ch", f"t{i}") for i, (c, cost) in enumerate(UNCONFIRMED)]
+    # Made-up revenue: campaign k earns k in two confirmed halves; refused payments
+    # would turn the order round.
+    rows = []
+    for k in range(1, 15):
+        rows += [(f"p{k}-{half}", None, k / 2, True, f"c{k}", "ch", "s") for half in "ab"]
+        rows += [(f"q{k}", None, 1000.0 / k, False, f"c{k}", "ch", "s")]
     top = R.top_campaigns(_attribution(spark, rows)).collect()
-    assert len(top) == 10
-    assert top[0].campaignId == "81" and abs(top[0].totalBilling - 1064.35) < 1e-9
-    assert [r.campaignId for r in top] == ["81", "34", "71", "63", "49", "64", "61", "25", "13", "51"]
+    assert [(r.campaignId, r.totalBilling) for r in top] == [(f"c{k}", float(k)) for k in range(14, 4, -1)]
 
 
 def test_top_campaigns_ties_nan_and_null(spark):
@@ -48,14 +44,12 @@ def test_revenue_is_exact_for_cents(spark):
     assert r.totalBilling == 100.0
 
 
-def test_top_channels_one_campaign(spark):
-    rows = [
-        ("p1", None, 1.0, True, "5", "Google Ads", "s1"),
-        ("p2", None, 1.0, False, "5", "Google Ads", "s2"),
-        ("p3", None, 1.0, True, "5", "VK Ads", "s3"),
-    ]
+def test_top_channels_keep_ties(spark):
+    # Made-up sessions: radio and post bring two each, mail one that buys three times.
+    sessions = {"radio": ["r1", "r2", "r2"], "post": ["o1", "o2"], "mail": ["m1", "m1", "m1"]}
+    rows = [("p", None, 1.0, None, "spring", channel, s) for channel, ids in sessions.items() for s in ids]
     got = R.top_channels(_attribution(spark, rows)).collect()
-    assert [(r.channelId, r.campaignId) for r in got] == [("Google Ads", "5")]
+    assert {(r.channelId, r.campaignId) for r in got} == {("radio", "spring"), ("post", "spring")}
 
 
 def test_rank_channels_dense_and_ordered(spark):
@@ -104,6 +98,6 @@ def test_approximate_counts_use_sketches_for_large_pairs(spark):
     rows = [(f"p{i}", None, 1.0, True, "big", "ch", f"s{i}") for i in range(3000)]
     rows += [(f"q{i}", None, 1.0, True, "small", "ch", f"s{i % 13}") for i in range(50)]
     att = _attribution(spark, rows)
-    got = {r.campaignId: r.totalSessions for r in R.channel_session_counts_approx(att, exact_below=100).collect()}
+    got = {r.campaignId: r.totalSessions for r in R.channel_session_counts_approx(att).collect()}
     assert got["small"] == 13
     assert abs(got["big"] - 3000) <= 150
