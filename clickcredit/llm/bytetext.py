@@ -59,7 +59,7 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def _powers(kind: str, count: int) -> np.ndarray:
+def powers(kind: str, count: int) -> np.ndarray:
     """The first ``count`` powers of the hash base or of its inverse, modulo 2**64."""
     known = _POWERS.get(kind)
     if known is None or len(known) < count:
@@ -141,13 +141,13 @@ def words(part: Slice, is_word: np.ndarray) -> Words:
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Prefix polynomial sums of the bytes, modulo 2**64; see ``span_hash``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers("base", len(data)), out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers("base", len(data)), out=sums[1:])
     return sums
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans: equal bytes give equal hashes wherever they stand."""
-    return mix((sums[ends] - sums[starts]) * _powers("inverse", len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * powers("inverse", len(sums))[starts])
 
 
 def shingles(hashes: np.ndarray, found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
