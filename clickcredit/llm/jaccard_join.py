@@ -30,6 +30,10 @@ PERCENT = 80
 COMMON = 1 << 18
 _COUNTED = 1 << 22
 _BAND = math.log(1.25)
+# Up to so many document keys (8 MB) are sent to all tasks; more are joined by a shuffle.
+SENT_KEYS = 1_000_000
+# Rows of one call that compares groups of documents; a group is never cut.
+CALL_ROWS = 20_000
 
 
 def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +89,11 @@ def common_shingles(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def set_features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Per text: set size, digests and bitmap, with two to four bits per shingle."""
+    """Per text: set size, digests and bitmap, with one to two bits per shingle."""
     for keys, values, bounds in _sets(batches, width):
         sizes, maps = np.diff(bounds), []
         for low, high in zip(bounds[:-1], bounds[1:]):
-            bits = max(64, 1 << int(2 * (high - low) - 1).bit_length()) if high > low else 64
+            bits = max(64, 1 << int(high - low - 1).bit_length()) if high > low else 64
             filled = np.zeros(bits, dtype=bool)
             filled[(values[low:high] & np.uint64(bits - 1)).astype(np.int64)] = True
             maps.append(np.packbits(filled, bitorder="little").tobytes())
@@ -132,28 +136,31 @@ def similar(overlap: int, size_a: int, size_b: int, percent: int) -> bool:
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def compare_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Pairs of a tile that may be similar by size and bitmap. Documents that belong
-    together already aren't compared, nor are those of the next size band among
-    themselves, which have a tile of their own."""
-    order = np.lexsort((tile["key"].to_numpy(), tile["size"].to_numpy()))
-    tile = tile.take(pa.array(order))
-    keys, sizes, parts, own = (tile[c].to_numpy(zero_copy_only=False) for c in ("key", "size", "component", "own"))
-    data = tile["bits"].to_pylist()
-    width = min(map(len, data))
-    rows = np.array([np.frombuffer(_bitmap(d, width).to_bytes(width, "little"), dtype=np.uint64) for d in data])
-    found_a, found_b = [], []
-    for at in range(len(keys) - 1):
-        end = np.searchsorted(sizes, sizes[at] * 100 // percent, side="right")
-        rest = at + 1 + np.flatnonzero((parts[at + 1 : end] != parts[at]) & (own[at + 1 : end] | own[at]))
-        alone = np.bitwise_count(rows[at] & ~rows[rest]).sum(axis=1, dtype=np.int64)
-        other = np.bitwise_count(rows[rest] & ~rows[at]).sum(axis=1, dtype=np.int64)
-        bound = np.minimum(sizes[at] - alone, sizes[rest] - other)
-        near = rest[100 * bound >= percent * (sizes[at] + sizes[rest] - bound)]
-        found_a.append(np.full(len(near), keys[at]))
-        found_b.append(keys[near])
-    join = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64), pa.int64())
-    return pa.table({"a": join(found_a), "b": join(found_b)})
+def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
+    """Pairs within a tile that may be similar by size and bitmap; ``rows`` holds whole
+    tiles. Documents that belong together already aren't compared, nor are those of the
+    next size band among themselves, which have a tile of their own."""
+    rows = rows.sort_by([("shingle", "ascending"), ("tile", "ascending"), ("size", "ascending"), ("key", "ascending")])
+    keys, sizes, parts = (rows[c].to_pylist() for c in ("key", "size", "component"))
+    data, own = rows["bits"].to_pylist(), rows["own"].to_pylist()
+    names = np.column_stack([rows["shingle"].to_numpy(), rows["tile"].to_numpy()])
+    edges = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+    found = set()
+    for low, high in zip(edges, edges[1:]):
+        width = min(map(len, data[low:high]))
+        maps = [_bitmap(d, width) for d in data[low:high]]
+        for i in range(low, high):
+            size, part, bits, limit = sizes[i], parts[i], maps[i - low], sizes[i] * 100 // percent
+            for j in range(i + 1, high):
+                if sizes[j] > limit:
+                    break
+                if parts[j] != part and (own[i] or own[j]):
+                    other = maps[j - low]
+                    bound = min(size - (bits & ~other).bit_count(), sizes[j] - (other & ~bits).bit_count())
+                    if 100 * bound >= percent * (size + sizes[j] - bound):
+                        found.add((keys[i], keys[j]))
+    pairs = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -216,7 +223,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose shingle sets are similar."""
         pairs = stored(pairs, "pairs")
-        asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        asked = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "compared")
+        asked = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
         sets = rows.join(asked, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(arrays, "key long, shingles array<long>")
         sets = stored(sets, "shingle-sets")
         known = pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
@@ -229,16 +237,27 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     links = stored(copies.union(verified(best)), "links")
     parts = connected_components(links)
 
-    # Tile b holds the sets of size band b, and those of the next one to compare with.
-    sized = met.select("shingle", "key").join(features.select("key", "size"), "key").join(parts, "key", "left")
-    sized = sized.select("shingle", "key", "size", F.coalesce("component", "key").alias("component"), F.floor(F.log(F.col("size").cast("double")) / _BAND + 1e-9).alias("band"))
-    tiled = sized.withColumn("tile", F.explode(F.array("band", F.col("band") - 1))).withColumn("own", F.col("tile") == F.col("band"))
+    # Shingles that still join documents of different components. Many of them bring
+    # the same documents together; one of these is enough.
+    placed = met.select("shingle", "key").join(parts, "key", "left").select("shingle", "key", F.coalesce("component", "key").alias("component"))
     who = F.xxhash64("key")
-    mixed = tiled.groupBy("shingle", "tile").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.sum(who.bitwiseAND(0x7FFFFFFF)).alias("sum"), F.bit_xor(who).alias("xor"))
-    # Many shingles bring the same documents together; one of them is enough.
-    mixed = mixed.where("least < most").groupBy("tile", "n", "sum", "xor").agg(F.min("shingle").alias("shingle"))
-    open_tiles = tiled.join(mixed.select("shingle", "tile"), ["shingle", "tile"]).join(features.select("key", "bits"), "key")
-    pairs = open_tiles.select("shingle", "tile", "key", "size", "component", "own", "bits").groupBy("shingle", "tile").applyInArrow(lambda tile: compare_tile(tile, percent), "a long, b long")
+    mixed = placed.groupBy("shingle").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"), F.sum(who.bitwiseAND(0x7FFFFFFF)).alias("sum"), F.bit_xor(who).alias("xor")
+    )
+    mixed = mixed.where("least < most").groupBy("n", "sum", "xor").agg(F.min("shingle").alias("shingle"))
+    open_rows = stored(placed.join(mixed.select("shingle"), "shingle"), "open")
+
+    # Tile b holds the sets of size band b, and those of the next one to compare with.
+    calls = open_rows.count() * 2 // CALL_ROWS + 1
+    tiled = (
+        open_rows.join(features.select("key", "size", "bits"), "key")
+        .withColumn("band", F.floor(F.log(F.col("size").cast("double")) / _BAND + 1e-9))
+        .withColumn("tile", F.explode(F.array("band", F.col("band") - 1)))
+        .withColumn("own", F.col("tile") == F.col("band"))
+        .withColumn("call", F.pmod(F.xxhash64("shingle", "tile"), F.lit(calls)))
+        .select("call", "shingle", "tile", "key", "size", "component", "own", "bits")
+    )
+    pairs = tiled.groupBy("call").applyInArrow(lambda rows: compare_tiles(rows, percent), "a long, b long")
     components = connected_components(links.union(verified(pairs.distinct())))
     return (
         features.groupBy("key").agg(F.max("size").alias("n_shingles"))
