@@ -99,15 +99,38 @@ def sort_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, group:
 
 def repeated_in_part(anchor: np.ndarray, shift: np.ndarray, key: np.ndarray, count: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Segments and strings in them that a smaller key holds too, as (segment, string).
-    ``data`` holds the segments' text, one after the other."""
-    offset = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
-    order = np.lexsort((key, anchor))
+    ``data`` holds the segments' text, one after the other.
+
+    Of equal segments, those with a larger key than the first are repeated as a whole.
+    Only anchors that still stand in different documents need their suffixes sorted."""
+    length = count + LENGTH - 1
+    offset = np.cumsum(length) - length
+    sums = prefix_hash(data)
+    digest = span_hash(sums, offset, offset + length)
+    order = np.lexsort((key, digest, count, anchor))
+    equal = np.zeros(len(order), dtype=bool)
+    for x in (anchor, count, digest):
+        equal[1:] = (x[order][1:] == x[order][:-1]) & (equal[1:] | (x is anchor))
+    head = np.maximum.accumulate(np.where(equal, 0, np.arange(len(order))))
+    later = key[order] > key[order[head]]
+    copies, order = order[later], order[~later]
+    copied = np.repeat(copies, count[copies])
+    copied_at = np.arange(len(copied)) - np.repeat(np.cumsum(count[copies]) - count[copies], count[copies])
+    order = order[np.lexsort((key[order], anchor[order]))]
     edges = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1]))
     last = np.append(edges[1:], len(order)) - 1
     shared = np.repeat(key[order][edges] != key[order][last], last - edges + 1)
     chosen = order[shared]
     segment = np.repeat(chosen, count[chosen])
     string = np.arange(len(segment)) - np.repeat(np.cumsum(count[chosen]) - count[chosen], count[chosen])
+    # A string whose hash no other one has is not repeated and needs no sorting.
+    starts = offset[segment] + string
+    hashes = span_hash(sums, starts, starts + LENGTH)
+    order = np.argsort(hashes)
+    equal = hashes[order][1:] == hashes[order][:-1]
+    met = np.zeros(len(order), dtype=bool)
+    met[order[1:][equal]] = met[order[:-1][equal]] = True
+    segment, string = segment[met], string[met]
     # Equal strings have the same anchor at the same distance.
     distance = shift[segment] - string
     order = np.lexsort((distance, anchor[segment]))
@@ -117,8 +140,8 @@ def repeated_in_part(anchor: np.ndarray, shift: np.ndarray, key: np.ndarray, cou
     group = np.cumsum(new)
     starts = offset[segment] + string
     if not len(starts):
-        return segment, string
-    order = sort_suffixes(data, prefix_hash(data), starts, group)
+        return copied, copied_at
+    order = sort_suffixes(data, sums, starts, group)
     segment, string, starts, group = segment[order], string[order], starts[order], group[order]
     # Neighbours that are equal by hash are compared byte for byte.
     eight, same = grams(data), group[1:] == group[:-1]
@@ -127,7 +150,7 @@ def repeated_in_part(anchor: np.ndarray, shift: np.ndarray, key: np.ndarray, cou
     heads = np.flatnonzero(np.append(True, ~same))
     least = np.repeat(np.minimum.reduceat(key[segment], heads), np.diff(np.append(heads, len(segment))))
     found = key[segment] > least
-    return segment[found], string[found]
+    return np.append(segment[found], copied), np.append(string[found], copied_at)
 
 
 def _pack(**columns: np.ndarray) -> bytes:
