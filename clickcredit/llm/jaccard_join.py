@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ _BAND = math.log(1.25)
 SENT_KEYS = 1_000_000
 # Rows of one call that compares groups of documents; a group is never cut.
 CALL_ROWS = 20_000
+# Pairs of documents whose shingle sets are held at a time.
+HELD_PAIRS = 256
 
 
 def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,6 +166,36 @@ def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts: about a third of the size of their shingle sets."""
+    for batch in batches:
+        packed = [zstandard.compress(text.as_buffer()) if text.is_valid else None for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "packed"])
+
+
+def _unpacked_sets(packed: pa.Array, width: int) -> list[np.ndarray]:
+    texts = pa.array([zstandard.decompress(text) for text in packed.to_pylist()], pa.large_binary())
+    sets = []
+    for part in slices(texts):
+        values, bounds = shingle_sets(part, width)
+        sets += np.split(values, bounds[1:-1])
+    return sets
+
+
+def similar_pairs(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose texts, packed in x and y, have similar shingle sets."""
+    for batch in batches:
+        for low in range(0, len(batch), HELD_PAIRS):
+            pairs, keep = batch.slice(low, HELD_PAIRS), []
+            # One b often stands in many pairs in a row.
+            _, first, place = np.unique(pairs.column("b").to_numpy(), return_index=True, return_inverse=True)
+            others = _unpacked_sets(pairs.column("y").take(pa.array(first)), width)
+            for x, y in zip(_unpacked_sets(pairs.column("x"), width), (others[i] for i in place)):
+                slot = np.minimum(np.searchsorted(x, y), len(x) - 1)
+                keep.append(similar(int((x[slot] == y).sum()), len(x), len(y), percent))
+            yield pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of documents whose sets of ``width``-word shingles are linked by a Jaccard
     similarity of ``percent`` or more: ``key``, ``n_shingles`` and ``component_id``, the
@@ -196,11 +229,6 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     met = rows.mapInArrow(first, "shingle long, key long").select("shingle", "key", F.min("key").over(same).alias("leader"), F.max("key").over(same).alias("last"))
     met = stored(met.where("leader < last").drop("last"), "met")
 
-    # The shingle sets of all documents that met another, for the exact comparison.
-    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, values, bounds in _sets(batches, width):
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))], ["key", "shingles"])
-
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, *sides = (batch.column(c).to_pylist() for c in ("a", "b", "size_a", "bits_a", "size_b", "bits_b"))
@@ -208,27 +236,20 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
             keep = [similar(bound, x, y, percent) for bound, x, y in zip(bounds, sides[0], sides[2])]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(bounds, pa.int64())], ["a", "b", "bound"]).filter(pa.array(keep, pa.bool_()))
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (side.values.to_numpy().view(np.uint64) for side in (x, y))
-                place = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                keep.append(similar(int((x[place] == y).sum()), len(x), len(y), percent))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     def side(name: str) -> DataFrame:
         return features.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose shingle sets are similar."""
         pairs = stored(pairs, "pairs")
-        asked = stored(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "compared")
-        asked = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
-        sets = rows.join(asked, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(arrays, "key long, shingles array<long>")
-        sets = stored(sets, "shingle-sets")
-        known = pairs.join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
-        return known.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x", "y").mapInArrow(exact, "a long, b long")
+
+        def texts(side: str, name: str) -> DataFrame:
+            asked = stored(pairs.select(F.col(side).alias("key")).distinct(), "compared")
+            asked = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
+            return rows.join(asked, "key", "left_semi").mapInArrow(packed_texts, "key long, packed binary").dropDuplicates(["key"]).toDF(side, name)
+
+        both = pairs.join(texts("a", "x"), "a").join(texts("b", "y"), "b").select("a", "b", "x", "y")
+        return both.mapInArrow(partial(similar_pairs, width=width, percent=percent), "a long, b long")
 
     led = met.where("key > leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct().join(side("a"), "a").join(side("b"), "b")
     led = led.where(F.col("size_a") * 100 >= F.col("size_b") * percent).where(F.col("size_b") * 100 >= F.col("size_a") * percent)
