@@ -57,6 +57,8 @@ LOWER[0x41:0x5B] += 0x20
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
+# Powers kept for later calls (64 MB of each kind at most).
+_KEPT_POWERS = 1 << 23
 
 
 def powers(kind: str, count: int) -> np.ndarray:
@@ -67,7 +69,7 @@ def powers(kind: str, count: int) -> np.ndarray:
         steps = np.full(max(count, SLICE_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if count <= SLICE_BYTES + 1:
+        if count <= _KEPT_POWERS:
             _POWERS[kind] = known
     return known[:count]
 

@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from clickcredit.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 16
-# Text per part of the comparison; the number of parts follows the corpus.
-PART_BYTES = 1_500_000
+# Text per part of the comparison; the number of parts follows the corpus. A task sorts
+# one share of its part after the other.
+PART_BYTES = 6_000_000
+SHARES = 4
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -153,12 +157,49 @@ def repeated_in_part(anchor: np.ndarray, shift: np.ndarray, key: np.ndarray, cou
     return np.append(segment[found], copied), np.append(string[found], copied_at)
 
 
-def _pack(**columns: np.ndarray) -> bytes:
-    sink = pa.BufferOutputStream()
-    batch = pa.record_batch({k: pa.array(v) for k, v in columns.items()})
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+# What is sent of each segment beside its text. A text has less than 2 GB.
+_SENT = {"key": np.int64, "start": np.int32, "count": np.uint8, "shift": np.uint8}
+
+
+def _pack(columns: dict[str, np.ndarray], text: np.ndarray) -> bytes:
+    parts = [np.int64(len(columns["key"])).tobytes(), *(columns[k].astype(kind).tobytes() for k, kind in _SENT.items()), text.tobytes()]
+    return zstandard.compress(b"".join(parts), 1)
+
+
+def _unpack(packed: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The segments of all packets, and their text, one after the other."""
+    held: dict[str, list[np.ndarray]] = {k: [np.zeros(0, dtype=kind)] for k, kind in (_SENT | {"text": np.uint8}).items()}
+    for data in map(zstandard.decompress, packed):
+        count, at = int.from_bytes(data[:8], "little"), 8
+        for k, kind in _SENT.items():
+            held[k].append(np.frombuffer(data, kind, count, at))
+            at += count * np.dtype(kind).itemsize
+        held["text"].append(np.frombuffer(data, np.uint8, offset=at))
+    text = np.concatenate(held.pop("text"))
+    return {k: np.concatenate(v).astype(np.int64) for k, v in held.items()}, text
+
+
+def _cut_out(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The bytes of the given spans, one after the other."""
+    return data[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
+
+
+def repeated_in_segments(columns: dict[str, np.ndarray], text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and starts of the strings that a smaller key holds too."""
+    length = columns["count"] + LENGTH - 1
+    offset = np.cumsum(length) - length
+    halves = text[(offset + columns["shift"])[:, None] + np.arange(ANCHOR)].view(np.uint64)
+    anchor = mix(halves[:, 0] * _FACTOR + halves[:, 1])
+    share = (anchor >> np.uint64(32)) % np.uint64(SHARES)
+    keys, starts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for k in range(SHARES):
+        own = np.flatnonzero(share == k)
+        if len(own):
+            key, start, count, shift = (columns[c][own] for c in ("key", "start", "count", "shift"))
+            segment, string = repeated_in_part(anchor[own].view(np.int64), shift, key, count, _cut_out(text, offset[own], length[own]))
+            keys.append(key[segment])
+            starts.append(start[segment] + string)
+    return np.concatenate(keys), np.concatenate(starts)
 
 
 def _spans(key: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
@@ -200,40 +241,28 @@ def repeated_strings(documents: DataFrame, text: str = "text", key: str = "doc_i
                 settled = np.zeros(len(order), dtype=bool)
                 settled[order] = owner[order] > owner[order[head]]
                 target = np.where(settled, owner, anchor) % parts
-                out: dict[str, list] = {"part": [], "settled": [], "data": []}
                 order = np.lexsort((settled, target))
                 edges = np.flatnonzero(np.append(True, (target[order][1:] != target[order][:-1]) | (settled[order][1:] != settled[order][:-1])))
+                columns = {"key": owner[order], "start": own_start[order], "count": count[order], "shift": shift[order]}
+                packed = []
                 for low, high in zip(edges, np.append(edges[1:], len(order))):
                     some = order[low:high]
-                    columns = {"key": owner[some], "start": own_start[some], "count": count[some].astype(np.int32)}
-                    if not settled[some[0]]:
-                        lengths = count[some] + LENGTH - 1
-                        place = np.repeat(start[some] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                        columns |= {"anchor": anchor[some], "shift": shift[some].astype(np.int8)}
-                        columns = {k: v.tobytes() for k, v in columns.items()} | {"text": part.data[place].tobytes()}
-                    else:
-                        columns = {k: v.tobytes() for k, v in columns.items()} | {"anchor": b"", "shift": b"", "text": b""}
-                    out["part"].append(int(target[some[0]]))
-                    out["settled"].append(bool(settled[some[0]]))
-                    out["data"].append(_pack(**{k: [v] for k, v in columns.items()}))
-                yield pa.record_batch({"part": pa.array(out["part"], pa.int64()), "settled": pa.array(out["settled"]), "data": pa.array(out["data"], pa.binary())})
+                    text = part.data[:0] if settled[some[0]] else _cut_out(part.data, start[some], count[some] + LENGTH - 1)
+                    packed.append(_pack({k: v[low:high] for k, v in columns.items()}, text))
+                heads = order[edges]
+                yield pa.record_batch({"part": pa.array(target[heads]), "settled": pa.array(settled[heads]), "data": pa.array(packed, pa.binary())})
 
     def compare(rows: pa.Table) -> pa.Table:
-        kinds = {"key": np.int64, "start": np.int64, "count": np.int32, "anchor": np.int64, "shift": np.int8, "text": np.uint8}
-        whole: dict[bool, dict[str, np.ndarray]] = {}
-        for settled in (False, True):
-            held = [pa.ipc.open_stream(d.as_buffer()).read_next_batch().to_pylist()[0] for d, s in zip(rows["data"], rows["settled"].to_pylist()) if s == settled]
-            whole[settled] = {k: np.frombuffer(b"".join(x[k] for x in held), dtype=kind) for k, kind in kinds.items()}
-        x, y = whole[False], whole[True]
-        count = x["count"].astype(np.int64)
-        segment, string = repeated_in_part(x["anchor"], x["shift"].astype(np.int64), x["key"], count, x["text"]) if len(count) else (np.zeros(0, dtype=np.int64),) * 2
-        every = np.repeat(np.arange(len(y["count"])), y["count"])
-        within = np.arange(len(every)) - np.repeat(np.cumsum(y["count"]) - y["count"], y["count"])
-        found = _spans(np.append(x["key"][segment], y["key"][every]), np.append(x["start"][segment] + string, y["start"][every] + within))
+        settled = rows["settled"].combine_chunks()
+        key, start = repeated_in_segments(*_unpack(rows["data"].filter(pc.invert(settled)).to_pylist()))
+        known, _ = _unpack(rows["data"].filter(settled).to_pylist())
+        every = np.repeat(np.arange(len(known["count"])), known["count"])
+        within = np.arange(len(every)) - np.repeat(np.cumsum(known["count"]) - known["count"], known["count"])
+        found = _spans(np.append(key, known["key"][every]), np.append(start, known["start"][every] + within))
         return pa.Table.from_batches([found])
 
     sent = rows.mapInArrow(send, "part long, settled boolean, data binary")
-    return sent.groupBy("part").applyInArrow(lambda rows: compare(rows), "key long, start long, end long").withColumnRenamed("key", key)
+    return sent.groupBy("part").applyInArrow(compare, "key long, start long, end long").withColumnRenamed("key", key)
 
 
 def cut_repeated_strings(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
