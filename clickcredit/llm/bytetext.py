@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 1 << 21
 
@@ -195,3 +196,10 @@ def without_spans(text: str | None, spans: np.ndarray | None) -> str | None:
     data = text.encode()
     edges = [0, *map(int, spans), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "replace")
+
+
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Column ``text`` compressed as ``packed``, to be shuffled; ``key`` stays."""
+    for batch in batches:
+        packed = [zstandard.compress(text.as_buffer()) if text.is_valid else None for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "packed"])

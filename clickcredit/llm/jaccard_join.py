@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcredit.llm.bytetext import LOWER, SPACED_WORD, Slice, constants, distinct_per_text, mix, prefix_hash, shingles, slices, span_hash, words
+from clickcredit.llm.bytetext import LOWER, SPACED_WORD, Slice, constants, distinct_per_text, mix, packed_texts, prefix_hash, shingles, slices, span_hash, words
 from clickcredit.llm.components import connected_components
 from clickcredit.runtime import scratch_path
 from clickcredit.sources.tables import read_table
@@ -166,13 +166,6 @@ def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed texts: about a third of the size of their shingle sets."""
-    for batch in batches:
-        packed = [zstandard.compress(text.as_buffer()) if text.is_valid else None for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(packed, pa.binary())], ["key", "packed"])
-
-
 def _unpacked_sets(packed: pa.Array, width: int) -> list[np.ndarray]:
     texts = pa.array([zstandard.decompress(text) for text in packed.to_pylist()], pa.large_binary())
     sets = []
@@ -246,6 +239,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         def texts(side: str, name: str) -> DataFrame:
             asked = stored(pairs.select(F.col(side).alias("key")).distinct(), "compared")
             asked = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
+            # Compressed texts have about a third of the size of their shingle sets.
             return rows.join(asked, "key", "left_semi").mapInArrow(packed_texts, "key long, packed binary").dropDuplicates(["key"]).toDF(side, name)
 
         both = pairs.join(texts("a", "x"), "a").join(texts("b", "y"), "b").select("a", "b", "x", "y")

@@ -2,7 +2,7 @@
 
 All strings of ``LENGTH`` bytes of all texts are compared, by sorting suffixes. So that
 equal strings meet in one task, each string is sent where its *anchor* points: the
-16 bytes in it with the smallest hash. Neighbouring strings mostly share their anchor and
+12 bytes in it with the smallest hash. Neighbouring strings mostly share their anchor and
 travel as one segment of text. In a task, suffixes are merge-sorted; two of them are
 compared by a binary search for their common extension over prefix hashes.
 """
@@ -19,13 +19,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.bytetext import Slice, powers, mix, prefix_hash, slices, span_hash
+from clickcredit.llm.bytetext import Slice, mix, packed_texts, powers, prefix_hash, slices, span_hash
 from clickcredit.llm.decontaminate import grams
 from clickcredit.runtime import scratch_path
 from clickcredit.sources.tables import read_table
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 12
 # Text per part of the comparison; the number of parts follows the corpus. A task sorts
 # one share of its part after the other.
 PART_BYTES = 6_000_000
@@ -40,13 +40,13 @@ def segments(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     if size < LENGTH:
         return (np.zeros(0, dtype=np.int64),) * 4
     eight = grams(part.data)
-    hashes = mix(eight[:-8] * _FACTOR + eight[8:])
+    hashes = mix(eight[:-4] * _FACTOR + eight[4:])
     bits = np.uint64(size.bit_length())
     # The place in the low bits lets the first of equal hashes win.
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     for width in (1, 2, 4, 8, 16):
         least = np.minimum(least[:-width], least[width:])
-    least = np.minimum(least[:-3], least[3:])  # 35 places are in a string of 50 bytes
+    least = np.minimum(least[:-7], least[7:])  # 39 places are in a string of 50 bytes
     starts = np.arange(len(least))
     text = np.repeat(np.arange(len(part)), part.ends - part.starts)[: len(least)]
     inside = starts + LENGTH <= part.ends[text]
@@ -163,7 +163,7 @@ _SENT = {"key": np.int64, "start": np.int32, "count": np.uint8, "shift": np.uint
 
 def _pack(columns: dict[str, np.ndarray], text: np.ndarray) -> bytes:
     parts = [np.int64(len(columns["key"])).tobytes(), *(columns[k].astype(kind).tobytes() for k, kind in _SENT.items()), text.tobytes()]
-    return zstandard.compress(b"".join(parts), 1)
+    return zstandard.compress(b"".join(parts))
 
 
 def _unpack(packed: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -188,7 +188,8 @@ def repeated_in_segments(columns: dict[str, np.ndarray], text: np.ndarray) -> tu
     """Keys and starts of the strings that a smaller key holds too."""
     length = columns["count"] + LENGTH - 1
     offset = np.cumsum(length) - length
-    halves = text[(offset + columns["shift"])[:, None] + np.arange(ANCHOR)].view(np.uint64)
+    # Bytes 0 to 7 and 4 to 11 of each anchor, as two numbers.
+    halves = text[(offset + columns["shift"])[:, None] + np.append(np.arange(8), np.arange(ANCHOR - 8, ANCHOR))].view(np.uint64)
     anchor = mix(halves[:, 0] * _FACTOR + halves[:, 1])
     share = (anchor >> np.uint64(32)) % np.uint64(SHARES)
     keys, starts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
@@ -272,14 +273,15 @@ def cut_repeated_strings(documents: DataFrame, text: str = "text", key: str = "d
     repeated_strings(documents, text, key).write.parquet(path)
     spans = documents.sparkSession.read.parquet(path).groupBy(F.col(key).alias("key")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     edges = F.flatten(F.transform("spans", lambda x: F.array(x["start"], x["end"])))
-    rows = documents.select(F.col(key).alias("own"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.join(spans, F.col("own") == F.col("key"), "left").select("own", "text", edges.alias("edges"))
+    kind = documents.schema[key].dataType.simpleString()
+    rows = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(packed_texts, f"key {kind}, packed binary").toDF("own", "packed")
+    rows = rows.join(spans, F.col("own") == F.col("key"), "left").select("own", "packed", edges.alias("edges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, edges in zip(batch.column("text"), batch.column("edges")):
-                data, at, kept, removed, runs = text.as_buffer().to_pybytes(), 0, [], 0, 0
+            for packed, edges in zip(batch.column("packed"), batch.column("edges")):
+                data, at, kept, removed, runs = zstandard.decompress(packed.as_buffer()), 0, [], 0, 0
                 spans = edges.values.to_numpy().reshape(-1, 2).tolist() if edges.is_valid else ()
                 end = -1
                 for start, stop in spans:
@@ -295,7 +297,6 @@ def cut_repeated_strings(documents: DataFrame, text: str = "text", key: str = "d
                 ["own", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
             )
 
-    kind = rows.schema["own"].dataType.simpleString()
     return rows.mapInArrow(cut, f"own {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary").withColumnRenamed("own", key)
 
 
