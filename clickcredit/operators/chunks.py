@@ -20,10 +20,16 @@ whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcredit.runtime import scratch_path
+from clickcredit.runtime import checkpoint_root
 
 CHUNK = "chunk"
 # Bucket column of the stored chunk table; one value per chunk.
@@ -56,6 +62,44 @@ def _bucket_keys(spark, num_chunks: int) -> list[tuple[int, int]]:
     return _BUCKET_KEYS[num_chunks]
 
 
+# Chunk tables that this process stored and hasn't dropped yet.
+_STORED: list[str] = []
+_SCOPE: ContextVar[list[str]] = ContextVar("chunk_tables", default=_STORED)
+
+
+def _drop(spark: SparkSession, names: list[str]) -> None:
+    while names:
+        spark.sql(f"DROP TABLE IF EXISTS {names[-1]}")
+        names.pop()
+
+
+def release_chunks(spark: SparkSession) -> None:
+    """Drops the chunk tables of all session results so far, with their files. Call it
+    once those results are written or no longer needed; they can't be read afterwards."""
+    _drop(spark, _STORED)
+
+
+@contextmanager
+def chunks_for_one_job(spark: SparkSession) -> Iterator[None]:
+    """Chunk tables stored inside the block are dropped at its end, so results that read
+    them must be written within it."""
+    names: list[str] = []
+    outer = _SCOPE.set(names)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        _drop(spark, names)
+
+
+def _chunk_database(spark: SparkSession) -> str:
+    """A database below the checkpoint folder: dropping its tables deletes their files."""
+    root = checkpoint_root(spark)
+    name = f"clickcredit_{zlib.crc32(root.encode()):08x}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/clickcredit/chunks'")
+    return name
+
+
 def write_chunk_table(df: DataFrame, key: str, order: list[str], num_chunks: int) -> DataFrame:
     """Stores range-chunked rows as a table bucketed by chunk, and reads it back.
 
@@ -76,13 +120,9 @@ def write_chunk_table(df: DataFrame, key: str, order: list[str], num_chunks: int
     tagged = df.join(F.broadcast(keys), df[CHUNK] == keys["_for"], "left").select(
         *df.columns, F.coalesce(F.col("bucketKey"), F.col(CHUNK).cast("bigint")).alias("bucketKey")
     )
-    path = scratch_path(spark, "chunks")
-    name = "clickcredit_" + path.rsplit("/", 1)[1].replace("-", "_")
-    (
-        tagged.write.bucketBy(num_chunks, "bucketKey")
-        .option("path", path)
-        .saveAsTable(name)
-    )
+    name = f"{_chunk_database(spark)}.chunks_{uuid.uuid4().hex[:12]}"
+    _SCOPE.get().append(name)
+    tagged.write.bucketBy(num_chunks, "bucketKey").saveAsTable(name)
     return spark.table(name)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from clickcredit.operators import attribution as A
 from clickcredit.operators import reports as R
 from clickcredit.operators import sessions as S
+from clickcredit.operators.chunks import chunks_for_one_job
 from clickcredit.plans.prepare import clean_table_path, prepare_tables
 from clickcredit.schemas import CLICKSTREAM, PURCHASES
 from clickcredit.sources.parquet import write_table
@@ -72,7 +73,8 @@ def run(
     if task == "convert":
         return empty
     attribution_path = f"{clean_root.rstrip('/')}/attribution_{mode}.parquet"
-    write_table(attribution_from_clean_tables(spark, clean_root, mode), attribution_path)
+    with chunks_for_one_job(spark):
+        write_table(attribution_from_clean_tables(spark, clean_root, mode), attribution_path)
     attribution = spark.read.parquet(attribution_path)
     if task == "attribute":
         _emit(attribution, output, f"attribution_{mode}")
