@@ -24,6 +24,17 @@ def test_shared_passages_go_from_later_documents_only(spark):
             assert left[key].startswith(prose(key, 80)) and left[key].endswith(prose(-key - 1, 40))
 
 
+def test_passages_of_just_over_fifty_words_go_whole(spark):
+    passages = [prose(f"q{k}", 51 + k % 10) for k in range(1500)]
+    rows = [(k, f"{prose(k, 20)} {passages[k % 1500]} {prose(-k - 1, 20)}") for k in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    left = {r["doc_id"]: r["text"] for r in without_repeats(documents).collect()}
+    for key, text in rows:
+        gone, length = len(text) - len(left[key]), len(passages[key % 1500])
+        # The spaces around a passage repeat as well, and now and then the next letters.
+        assert gone == 0 if key < 1500 else length <= gone <= length + 8
+
+
 def test_every_span_stands_in_its_first_document(spark, data_root):
     documents = read_table(spark, f"{data_root}/sf0.01", "documents")
     texts = {r["doc_id"]: r["text"].encode() for r in documents.collect()}
