@@ -22,7 +22,10 @@ RULES = (
 # One of these words is enough to reject an address.
 STRICT_TERMS = ("adult", "casino", "escort", "hentai", "malware", "nsfw", "phishing", "porn", "spam", "viagra", "warez", "xxx")
 # Of these, it takes two different ones.
-SOFT_TERMS = ("bet", "bets", "bonus", "cheap", "dating", "free", "jackpot", "loan", "loans", "lottery", "pills", "poker", "replica", "sex", "slots", "win")
+SOFT_TERMS = (
+    "bet", "bets", "bonus", "cheap", "dating", "free", "jackpot", "loan", "loans", "lottery", "pills", "poker", "replica", "sex", "slots", "win",
+    "ad", "ads", "adserver", "banner", "click", "track", "tracker", "tracking",
+)
 STRICT_WEIGHT, SOFT_WEIGHT, LIMIT = 2, 1, 2
 
 _ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)

@@ -27,6 +27,11 @@ def test_vocabulary_needs_one_strict_or_two_soft_terms(spark):
     assert [v for _, v in judged(spark, urls)] == ["block", "allow", "block", "allow", "allow", "block", "allow", "allow", "allow"]
 
 
+def test_advertising_and_tracking_hosts_are_blocked(spark):
+    urls = ["https://m.ads-track.example.com/en/1", "http://adserver.example.net/banner/2", "http://click.tracker.net/", "http://track.example.net/", "http://roads-tracks.net/", "http://ads.net/ads"]
+    assert [v for _, v in judged(spark, urls)] == ["block", "block", "block", "allow", "allow", "allow"]
+
+
 def test_every_page_gets_one_verdict(spark, data_root):
     pages = read_table(spark, f"{data_root}/sf0.01", "pages").withColumnRenamed("html", "verdict")
     found = judge_urls(pages)
