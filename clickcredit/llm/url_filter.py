@@ -90,12 +90,13 @@ def judge_urls(
     """Returns ``key``, host, path, rule and verdict (``allow`` or ``block``) per page.
 
     The longest fitting rule decides; its text is in ``rule``. Without one, ``rule``
-    is null and the vocabulary decides over host and path: one strict term blocks,
-    or several different soft ones.
+    is null and the vocabulary decides over the whole address, with what follows ``?``
+    or ``#``: one strict term blocks, or several different soft ones.
 
     Each page is judged by itself, so nothing is shuffled; rules and terms are
     arguments that every task gets. A null address, or one without ``://``, has an
-    empty host and path, fits no rule and is allowed. Repeated rows are judged each.
+    empty host and path and fits no rule; the vocabulary judges the latter as any other,
+    and null is allowed. Repeated rows are judged each.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for host, path, verdict in rules:
@@ -111,7 +112,7 @@ def judge_urls(
                 host, path = split_url(address)
                 rule, verdict = find_rule(host, path, by_host) or (None, None)
                 if verdict is None:
-                    verdict = "block" if vocabulary.weight(host + path) >= LIMIT else "allow"
+                    verdict = "block" if vocabulary.weight(address or "") >= LIMIT else "allow"
                 rows.append((host, path, rule, verdict))
             judged = pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"], dtype=object)
             judged.insert(0, "key", frame["key"].array)

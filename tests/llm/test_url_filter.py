@@ -23,8 +23,13 @@ def test_longest_rule_wins_over_subdomains(spark):
 
 
 def test_vocabulary_needs_one_strict_or_two_soft_terms(spark):
-    urls = ["http://my-casino.net/", "http://casinos.net/", "http://free-bets.net/", "http://free-free.net/free", "http://free.net/x?bets", "http://FREE.net/Bonus", None, "", "casino"]
-    assert [v for _, v in judged(spark, urls)] == ["block", "allow", "block", "allow", "allow", "block", "allow", "allow", "allow"]
+    urls = ["http://my-casino.net/", "http://casinos.net/", "http://free-bets.net/", "http://free-free.net/free", "http://free.net/x?bets", "http://FREE.net/Bonus", None, "", "casino", "casinos"]
+    assert [v for _, v in judged(spark, urls)] == ["block", "allow", "block", "allow", "block", "block", "allow", "allow", "block", "allow"]
+
+
+def test_vocabulary_reads_the_whole_address(spark):
+    urls = ["http://x.net/search?q=porn", "http://x.net/#casino", "casino.net/xxx", "http://x.net/search?q=port", "http://x.org/search?q=porn"]
+    assert judged(spark, urls) == [(None, "block"), (None, "block"), (None, "block"), (None, "allow"), ("org/", "allow")]
 
 
 def test_advertising_and_tracking_hosts_are_blocked(spark):
