@@ -103,14 +103,17 @@ def best_in_block(vectors: pa.Table, queries: pa.Table, size: int, count: int) -
     bounds = np.searchsorted(vectors["second"].to_numpy()[order], np.arange(CENTROIDS + 1))
     asked, points = queries["id"].to_numpy(), matrix(queries["vector"], size)
     visits = np.array([[mask >> k & 1 for k in range(CENTROIDS)] for mask in queries["cells"].to_pylist()], dtype=bool).reshape(-1, CENTROIDS)
+    lengths, reach = np.sqrt((rows**2).sum(axis=1)), np.sqrt((points**2).sum(axis=1))
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for cell in range(CENTROIDS):
         low, high = bounds[cell], bounds[cell + 1]
         users = np.flatnonzero(visits[:, cell])
         for first in range(0, len(users) if high > low else 0, 256):
             some = users[first : first + 256]
-            # Equal vectors must tie whatever the order of summation was.
-            scores = np.round(points[some] @ rows[low:high].T, 12)
+            # Equal vectors must tie whatever the order of summation was. Its error follows
+            # the vectors' lengths, and so does the rounding.
+            scale = np.maximum(np.outer(reach[some], lengths[low:high]), np.finfo(float).tiny)
+            scores = np.round(points[some] @ rows[low:high].T / scale, 12) * scale
             scores[asked[some][:, None] == keys[low:high]] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
             query, place = np.repeat(some, best.shape[1]), best.ravel() + low

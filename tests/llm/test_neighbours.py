@@ -50,6 +50,15 @@ def test_ties_odd_vectors_and_small_tables(spark, monkeypatch):
     assert neighbours.search(few, few.limit(0)).count() == 0
 
 
+def test_very_small_vectors_find_their_nearest(spark):
+    rng = np.random.default_rng(4)
+    vectors = [(k, (rng.normal(size=8) * 1e-7).tolist()) for k in range(300)]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = results(neighbours.search(frame, frame.where("vec_id < 10"), seen_share=1.0))
+    expected = brute_force(vectors, range(10))
+    assert {q: [k for k, _ in best] for q, best in found.items()} == {q: [k for k, _ in best] for q, best in expected.items()}
+
+
 def test_cells_come_in_order_of_summed_nearness():
     rng = np.random.default_rng(2)
     index = neighbours.MultiIndex((rng.normal(size=(6, 3)), rng.normal(size=(6, 3))), np.ones((6, 6), dtype=int))
