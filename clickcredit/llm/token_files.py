@@ -10,7 +10,9 @@ system that Spark can use will do. (It ends each file with a line break, which i
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +32,13 @@ END_ID = 2
 FILE_IDS = LANES * BLOCK_IDS
 # Words whose ids are kept for later texts (some 100 MB), and how many are encoded at a time.
 KEPT_WORDS, WORDS_AT_ONCE = 1 << 19, 1 << 12
+ROWS_AT_ONCE = 1 << 12
+
+# Words of lower-case letters, digits and marks (but ' and <), and their pieces.
+_ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+_PLAIN = re.compile(f"[a-z0-9{_ACCENTED}!-&(-;=-@]+")
+_PIECES = re.compile(f"[a-z{_ACCENTED}]+|[0-9]|[^a-z0-9{_ACCENTED}]+")
+_PROBE = f"extraordinarily(!),42{_ACCENTED}"
 
 _HEADER = np.dtype([("task", ">i8"), ("number", ">i8"), ("ids", ">i8"), ("documents", ">i8"), ("bytes", ">i8")])
 _ENCODERS: dict[str, Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]] = {}
@@ -46,17 +55,33 @@ def word_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray,
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+    model, cut = tokenizer.model, tokenizer.pre_tokenizer
+    # How the model spells letters whose UTF-8 form has several bytes.
+    spelt = {ord(letter): "".join(piece for piece, _ in cut.pre_tokenize_str(letter)) for letter in _ACCENTED} if cut else {}
+
+    def piecewise(word: str) -> list[int]:
+        pieces = [word] if word.isalpha() else _PIECES.findall(word)
+        return [token.id for piece in pieces for token in model.tokenize(piece if piece.isascii() else piece.translate(spelt))]
+
+    # Most tokenizers of this kind cut plain words alike; then the model alone will do, in a
+    # third of the time.
+    direct = piecewise(_PROBE) == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # A copy from the start of its buffer: ascii_lower spoils parts of larger arrays.
+        texts = pc.fill_null(texts.cast(pa.large_string()), "").take(pa.array(np.arange(len(texts))))
         # Marks like <|end|> are known in this very spelling only.
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-        split = pc.split_pattern(texts, " ")
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         found = split.flatten().dictionary_encode()
-        words, places = found.dictionary.to_pylist(), found.indices.to_numpy()
+        words, places = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
         if len(known) > KEPT_WORDS:
             known.clear()
         new = [word for word in words if word not in known]
+        if direct:
+            plain = [word for word in new if _PLAIN.fullmatch(word)]
+            known.update((word, array("H", piecewise(word)).tobytes()) for word in plain)
+            new = [word for word in new if word not in known]
         for low in range(0, len(new), WORDS_AT_ONCE):
             part = new[low : low + WORDS_AT_ONCE]
             encoded = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
@@ -89,8 +114,8 @@ def encode_files(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id:
         return pa.RecordBatch.from_pydict({"file": pa.array([b"".join([head.tobytes(), all_keys.tobytes(), all_sizes.tobytes(), coded])], pa.binary())})
 
     for batch in batches:
-        for low in range(0, len(batch), 1024):
-            part = batch.slice(low, 1024)
+        for low in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(low, ROWS_AT_ONCE)
             ids, lengths = encode(part.column("text"))
             ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
             keys.append(part.column("key").to_numpy().astype("<i8"))

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,15 @@ TEXTS = [
 ]
 
 
+def test_parts_of_a_batch_are_encoded_alike():
+    encode = token_files.word_encoder(_tokenizer_file())
+    texts = pa.array([text for text in TEXTS for _ in range(3)])
+    ids, lengths = encode(texts)
+    parts = [encode(texts.slice(low, 7)) for low in range(0, len(texts), 7)]
+    assert (np.concatenate([p[0] for p in parts]) == ids).all()
+    assert (np.concatenate([p[1] for p in parts]) == lengths).all()
+
+
 def test_files_hold_every_document_in_order(spark, workdir):
     rows = [(i * 3 - 5, TEXTS[i % len(TEXTS)], "x") for i in range(60)] + [(None, "no key", "x")]
     rows += [(7, "the same key", "y"), (7, "the same key", "y")]
