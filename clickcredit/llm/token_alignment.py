@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from clickcredit.runtime import scratch_path
 from clickcredit.sources.tables import read_table
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+# How byte-level vocabularies cut a text into words before they look for tokens.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Texts that are aligned together; a longer text is aligned alone.
 _TOGETHER = 1 << 18
 # Links that are counted together.
@@ -113,20 +116,23 @@ class Tokenizers:
     """Both tokenizers, with the bytes that each token stands for."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.a.encode_special_tokens = True
+        first, self.b = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
         # Byte-level vocabularies write printable bytes as their Latin-1 characters and the
         # others as the characters from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [byte for byte in range(256) if byte not in printable]
         value = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, number in self.a.get_vocab(with_added_tokens=False).items():
+        self.bytes_a = [b""] * first.get_vocab_size()
+        for token, number in first.get_vocab(with_added_tokens=False).items():
             self.bytes_a[number] = bytes(value[letter] for letter in token)
+        # The same vocabulary, in a library that encodes five times as fast. Its merges come in
+        # the order of their ids; special tokens in a text are plain text to it.
+        ranks = {data: number for number, data in enumerate(self.bytes_a) if data}
+        self.a = Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
         self.size_a, self.size_b = (np.array([*map(len, table)]) for table in (self.bytes_a, self.bytes_b))
@@ -139,7 +145,7 @@ class Tokenizers:
         """Ids of space and text by the first, of the text by the second, which adds the
         space. Empty where the text is, or where a tokenizer changes its bytes."""
         full = [text or "" for text in texts]
-        ids_a = [found.ids for found in self.a.encode_batch_fast([f" {text}" for text in full], add_special_tokens=False)]
+        ids_a = [self.a.encode_ordinary(f" {text}") for text in full]
         ids_b = self.b.encode(full, num_threads=1)
         for place, text in enumerate(full):
             data = b" " + text.encode()
@@ -169,7 +175,7 @@ def _tokenizers(byte_file: str, piece_file: str) -> Tokenizers:
 def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids, and where each text's start."""
     starts = np.append(0, np.cumsum([*map(len, ids)], dtype=np.int64))
-    return np.fromiter((i for part in ids for i in part), dtype=np.int64, count=starts[-1]), starts
+    return np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=starts[-1]), starts
 
 
 def align_texts(batches: Iterator[pa.RecordBatch], files: tuple[str, str]) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,17 @@ TEXTS = [
 ]
 
 
+def test_ids_are_those_of_the_tokenizer_file(spark, data_root):
+    from tokenizers import Tokenizer
+
+    plain, both = Tokenizer.from_file(_files()[0]), ta.Tokenizers(*_files())
+    plain.encode_special_tokens = True
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    texts = [t for t in TEXTS if t and "▁" not in t] + [r.text for r in documents.where("text <> ''").select("text").collect()]
+    for text, ids in zip(texts, both.encode(texts)[0]):
+        assert not ids or ids == plain.encode(f" {text}", add_special_tokens=False).ids
+
+
 def test_odd_texts(spark, workdir):
     rows = list(enumerate(TEXTS))
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
