@@ -30,8 +30,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # A file is complete when it has this many ids (about 11 MB of text).
 FILE_IDS = LANES * BLOCK_IDS
-# Words whose ids are kept for later texts (some 100 MB), and how many are encoded at a time.
-KEPT_WORDS, WORDS_AT_ONCE = 1 << 19, 1 << 12
+# Words whose ids are kept for later texts (some 200 MB), and how many are encoded at a time.
+KEPT_WORDS, WORDS_AT_ONCE = 1 << 20, 1 << 12
 ROWS_AT_ONCE = 1 << 12
 
 # Words of lower-case letters, digits and marks (but ' and <), and their pieces.
