@@ -31,13 +31,15 @@ def _one_object(text: Column) -> Column:
     The reader stops at the end of the first value, so what follows would go
     unseen. Hence the text is read as the first of two items of an array: only
     one whole object leaves the second one in its place. That one holds the
-    text's hash, which no text can foresee."""
+    text's hash, which no text can foresee. Where the text's only closing brace is
+    its end, nothing can follow the object, and a plain read will do."""
     mark = F.xxhash64(text).cast("string")
     items = F.from_json(
         F.concat(F.lit("["), text, F.lit(',{"end":"'), mark, F.lit('"}]')), T.ArrayType(ATTRIBUTE_MAP), _JSON_OPTIONS
     )
     whole = (F.size(items) == 2) & (F.get(items, F.lit(1)).getItem("end") == mark)
-    return F.when(whole, F.get(items, F.lit(0)))
+    ends_once = F.locate("}", text) == F.length(text)
+    return F.when(ends_once, F.from_json(text, ATTRIBUTE_MAP, _JSON_OPTIONS)).when(whole, F.get(items, F.lit(0)))
 
 
 def swap_quotes(text: Column) -> Column:
