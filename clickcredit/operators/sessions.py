@@ -100,8 +100,8 @@ def _with_ids(rows: DataFrame, mode: str) -> DataFrame:
     )
 
 
-def _chunks(spark_df: DataFrame, num_chunks: int | None) -> int:
-    return num_chunks or chunk_count(spark_df.sparkSession)
+def _chunks(events: DataFrame, num_chunks: int | None) -> int:
+    return num_chunks or chunk_count(events)
 
 
 # ---------------------------------------------------------------------------

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+CHUNK_FILE_BYTES = 128 << 20
+# Spark gives rows that come from no file a size near the largest number it has.
+_UNKNOWN_BYTES = 1 << 60
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -12,11 +16,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def chunk_count(spark: SparkSession) -> int:
-    """Number of range chunks for the session scans: the session option
-    ``clickcredit.chunks`` when set, else the shuffle partition count."""
+def _file_bytes(rows: DataFrame) -> int:
+    """Size of the stored tables that ``rows`` is computed from, as far as it is known."""
+    try:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    except AttributeError:  # a remote (Connect) session keeps its plans to itself
+        return 0
+    sizes = (int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def chunk_count(rows: DataFrame) -> int:
+    """Number of range chunks for a session scan of ``rows``: the session option
+    ``clickcredit.chunks`` when set, else one per 128 MB of source files, but no fewer than
+    the shuffle partitions and no more than Spark allows buckets."""
+    spark = rows.sparkSession
     value = spark.conf.get("clickcredit.chunks", None)
-    return int(value) if value else shuffle_partitions(spark)
+    if value:
+        return int(value)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+    return max(shuffle_partitions(spark), min(_file_bytes(rows) // CHUNK_FILE_BYTES, most))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
