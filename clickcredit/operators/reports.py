@@ -1,11 +1,9 @@
 """Campaign revenue and channel engagement reports over an attribution table.
 
-Revenue is summed as ``DECIMAL(38,6)`` and turned back into a double: billing
-costs carry two decimals, so the total is exact and does not depend on the
-order in which partial sums meet. A NaN cost makes its campaign's total NaN,
-which Spark ranks above every number. Both aggregations combine map-side
-before their shuffle, so a dominant campaign (the null one usually is) costs
-no more than any other.
+Revenue is summed exactly (see :func:`clickcredit.functions.money.exact_sum`), so totals
+don't depend on the order in which partial sums meet. A NaN cost makes its campaign's total
+NaN, which Spark ranks above every number. Both aggregations combine map-side before their
+shuffle, so a dominant campaign (the null one usually is) costs no more than any other.
 """
 
 from __future__ import annotations
@@ -14,22 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.attributes import attribute
+from clickcredit.functions.money import exact_sum
+from clickcredit.operators.quantiles import exact_quantiles
 from clickcredit.schemas import APP_OPEN, CAMPAIGN_KEY, CHANNEL_KEY
 
 TOP_K = 10
-_MONEY = "decimal(28,6)"
 
 
 def campaign_revenue(attribution: DataFrame) -> DataFrame:
     """Confirmed revenue per campaign (null is one group): totalBilling, campaignId."""
     confirmed = attribution.where(F.col("isConfirmed"))
-    cost = F.col("billingCost")
-    agg = confirmed.groupBy("campaignId").agg(
-        F.sum(F.when(~F.isnan(cost), cost.cast(_MONEY))).alias("_total"),
-        F.max(F.isnan(cost)).alias("_nan"),
-    )
-    total = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("_total").cast("double"))
-    return agg.select(total.alias("totalBilling"), "campaignId")
+    total = exact_sum(F.col("billingCost")).alias("totalBilling")
+    return confirmed.groupBy("campaignId").agg(total).select("totalBilling", "campaignId")
 
 
 def top_campaigns(attribution: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -165,14 +159,9 @@ def campaign_funnel(strict_labels: DataFrame, strict_attribution: DataFrame) ->
 def campaign_revenue_by(attribution: DataFrame, keys: list) -> DataFrame:
     """Confirmed revenue per ``keys``, summed exactly as in :func:`campaign_revenue`."""
     confirmed = attribution.where(F.col("isConfirmed"))
-    cost = F.col("billingCost")
-    agg = confirmed.groupBy(*keys).agg(
-        F.sum(F.when(~F.isnan(cost), cost.cast(_MONEY))).alias("_total"),
-        F.max(F.isnan(cost)).alias("_nan"),
-        F.count(F.lit(1)).alias("purchases"),
+    return confirmed.groupBy(*keys).agg(
+        exact_sum(F.col("billingCost")).alias("totalBilling"), F.count(F.lit(1)).alias("purchases")
     )
-    total = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col("_total").cast("double"))
-    return agg.select(*keys, total.alias("totalBilling"), "purchases")
 
 
 def daily_campaign_revenue(attribution: DataFrame) -> DataFrame:
@@ -186,3 +175,31 @@ def daily_campaign_revenue(attribution: DataFrame) -> DataFrame:
     ).alias("purchaseDate")
     dated = attribution.withColumn("purchaseDate", day)
     return campaign_revenue_by(dated, ["purchaseDate", "campaignId"])
+
+
+def session_measures(sessions: DataFrame) -> DataFrame:
+    """Two rows per closed strict session: campaignId, measure and value, the measure being
+    ``micros`` (from open to close) or ``events``."""
+    length = F.unix_micros("endTime") - F.unix_micros("startTime")
+    measures = F.array(
+        F.struct(F.lit("micros").alias("measure"), length.alias("value")),
+        F.struct(F.lit("events").alias("measure"), F.col("events").alias("value")),
+    )
+    return sessions.where(F.col("closed")).select("campaignId", F.inline(measures))
+
+
+def session_duration_profile(measures: DataFrame) -> DataFrame:
+    """Per campaign (null is one group) the number of closed sessions, and exact median and
+    90th percentile of their seconds and events, from stored :func:`session_measures`."""
+    found = exact_quantiles(measures, ["campaignId", "measure"], "value", [0.5, 0.9])
+
+    def of(measure: str, place: int) -> F.Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("quantiles")[place]))
+
+    return found.groupBy("campaignId").agg(
+        F.max("n").alias("sessions"),
+        (of("micros", 0) / 1_000_000).alias("medianSeconds"),
+        (of("micros", 1) / 1_000_000).alias("p90Seconds"),
+        of("events", 0).alias("medianEvents"),
+        of("events", 1).alias("p90Events"),
+    )

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.operators import attribution as A
+from clickcredit.operators import campaigns as CA
 from clickcredit.operators import clean as CL
+from clickcredit.operators import journeys as J
 from clickcredit.operators import profiles as P
 from clickcredit.operators import reports as R
 from clickcredit.operators import sessions as S
 from clickcredit.plans.prepare import write_quarantine
-from clickcredit.runtime import checkpoint_root
+from clickcredit.runtime import checkpoint_root, scratch_path
 from clickcredit.schemas import CLICKSTREAM, PURCHASES
 from clickcredit.sources.parquet import read_partitioned_by_date, write_partitioned_by_date
 from clickcredit.sources.tables import read_clickstream, read_purchases
@@ -268,3 +270,25 @@ def campaign_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def daily_campaign_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed revenue per UTC billing date and campaign, compat attribution."""
     return R.daily_campaign_revenue(purchase_attribution(spark, folder))
+
+
+def channel_removal_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How far purchases would fall without each channel, over whole user journeys."""
+    return J.channel_removal_effects(_events(spark, folder, "strict"))
+
+
+def session_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of closed strict sessions' lengths and sizes per campaign."""
+    path = scratch_path(spark, "session-measures")
+    R.session_measures(strict_sessions(spark, folder)).write.parquet(path)
+    return R.session_duration_profile(spark.read.parquet(path))
+
+
+def user_campaign_touch_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase with the distinct campaigns that its user had come from by then."""
+    return CA.campaign_touch_paths(_purchases(spark, folder), _events(spark, folder, "strict"))
+
+
+def campaign_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity and revenue of each campaign's new users, by weeks since they joined."""
+    return CA.campaign_cohorts(_events(spark, folder, "strict"), _purchases(spark, folder))

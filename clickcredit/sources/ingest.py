@@ -68,7 +68,7 @@ def ingest_new_shards(
             .partitionBy("shard")
             .parquet(target)
         )
-        _record(spark, ledger_path, table, shards)
+        record_shards(spark, ledger_path, table, shards)
         recorded = spark.createDataFrame([(int(s),) for s in shards], "shard bigint")
         # A file without rows leaves no partition; it was loaded all the same.
         stored = spark.read.schema(rows.schema).parquet(target).groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
@@ -86,7 +86,7 @@ def ingest_new_shards(
     return out
 
 
-def _record(spark: SparkSession, ledger_path: str, table: str, shards: list[int]) -> None:
+def record_shards(spark: SparkSession, ledger_path: str, table: str, shards: list[int]) -> None:
     """Appends one ledger row per shard, with load ids after the current maximum."""
     start = read_ledger(spark, ledger_path).agg(F.max("loadId")).first()[0] or 0
     new = spark.createDataFrame([(table, int(s)) for s in shards], "tableName string, shard bigint")

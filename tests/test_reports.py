@@ -101,3 +101,13 @@ def test_approximate_counts_use_sketches_for_large_pairs(spark):
     got = {r.campaignId: r.totalSessions for r in R.channel_session_counts_approx(att).collect()}
     assert got["small"] == 13
     assert abs(got["big"] - 3000) <= 150
+
+
+def test_revenue_of_unusual_costs(spark):
+    # Made-up costs that don't fit a decimal number: none is lost, and none stops the report.
+    costs = {"inf": [1.0, float("inf")], "huge": [1e23, 2.0], "tiny": [4e-7, 4e-7], "nan": [float("nan"), float("inf")], "usual": [0.1, 0.2]}
+    rows = [("p", None, cost, True, campaign, None, None) for campaign, values in costs.items() for cost in values]
+    rows.append(("p", None, None, True, "none", None, None))
+    got = {r.campaignId: r.totalBilling for r in R.campaign_revenue(_attribution(spark, rows)).collect()}
+    assert got.pop("nan") != 0 and got.pop("none") is None
+    assert got == {"inf": float("inf"), "huge": 1e23 + 2.0, "tiny": 8e-7, "usual": 0.3}
