@@ -69,7 +69,7 @@ def field_paths(value: object, at: str = "") -> set[str]:
 
 def fingerprint(paths: set[str]) -> str:
     """16 hex digits for a set of field paths."""
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+    return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8", "surrogatepass")).hexdigest()[:16]
 
 
 def known_layouts(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[str, Layout]:
@@ -82,13 +82,23 @@ def known_layouts(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[str, Layout]:
     return known
 
 
+def field_text(value: object) -> str:
+    """A field as text: null is empty, numbers, booleans and empty objects are their JSON
+    text. Half of a character's surrogate pair becomes the replacement character."""
+    if value is None:
+        return ""
+    if not isinstance(value, str):
+        return json.dumps(value)
+    return value if value.isascii() else value.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def canonical_turns(record: dict, layout: Layout) -> list[Turn]:
-    """The record's (role, text) turns; null fields count as empty text."""
+    """The record's (role, text) turns, as ``field_text`` reads them."""
     names = dict(layout.roles)
-    turns = [(role, record[path] or "") for role, path in layout.fields if path in record]
+    turns = [(role, field_text(record[path])) for role, path in layout.fields if path in record]
     for item in record[layout.turns] if layout.turns else ():
-        role = item.get(layout.role) or ""
-        turns.append((names.get(role, role), item.get(layout.text) or ""))
+        role = field_text(item.get(layout.role))
+        turns.append((names.get(role, role), field_text(item.get(layout.text))))
     return turns
 
 

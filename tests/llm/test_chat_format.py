@@ -55,3 +55,10 @@ def test_conversations_match_plain_loops(spark, data_root):
             assert r["n_turns"] == len(own)
             assert r["turns_sha256"] == hashlib.sha256(told.encode()).hexdigest()
             assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_fields_that_are_not_text(spark):
+    records = ['{"prompt": 5, "completion": "x"}', '{"messages": [{"role": "user", "content": true}, {"role": null, "content": 0}]}', '{"prompt": {}, "completion": "\\ud800"}', '{"\\ud800": 1}']
+    found = chat.format_records(spark.createDataFrame(list(enumerate(records)), "conv_id long, record string")).orderBy("conv_id").collect()
+    turns = [r["formatted"] and chat.read_turns(r["formatted"]) for r in found]
+    assert turns == [[("user", "5"), ("assistant", "x")], [("user", "true"), ("", "0")], [("user", "{}"), ("assistant", "�")], None]
