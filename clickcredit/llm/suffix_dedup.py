@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clickcredit.llm.bytetext import Slice, mix, packed_texts, powers, prefix_hash, slices, span_hash
 from clickcredit.llm.decontaminate import grams
+from clickcredit.llm.rowkeys import with_text_keys
 from clickcredit.runtime import scratch_path
 from clickcredit.sources.tables import read_table
 
@@ -268,7 +269,21 @@ def repeated_strings(documents: DataFrame, text: str = "text", key: str = "doc_i
 
 def cut_repeated_strings(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (the
-    bytes that are left) of every document; a null text is empty."""
+    bytes that are left) of every document; a null text is empty.
+
+    Different texts that share an id count as documents of their own, in the order of their
+    hashes; copies of one row are cut alike. Rows with a null id lose nothing."""
+    documents, own = with_text_keys(documents.select(key, text), text, key)
+    found = _cut_by_key(documents, text, own)
+    if own == key:
+        return found
+    ids = documents.select(F.col(own).alias("number"), F.col(key).alias("id")).distinct()
+    results = [c for c in found.columns if c != own]
+    return found.join(ids, found[own].eqNullSafe(ids["number"])).select(F.col("id").alias(key), *results)
+
+
+def _cut_by_key(documents: DataFrame, text: str, key: str) -> DataFrame:
+    """The same for documents with one text per key."""
     path = scratch_path(documents.sparkSession, "string-spans")
     repeated_strings(documents, text, key).write.parquet(path)
     spans = documents.sparkSession.read.parquet(path).groupBy(F.col(key).alias("key")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))

@@ -68,3 +68,13 @@ def test_cutting_spans():
     assert without_spans("añb", [1, 3]) == "ab"
     assert without_spans("abcdef", [0, 2, 3, 6]) == "c"
     assert without_spans(None, [0, 1]) is None and without_spans("a", None) == "a"
+
+
+def test_texts_that_share_an_id(spark):
+    # Made-up rows: a text without any repeat has the id of one that is a copy.
+    alone, copied = prose("alone", 70), prose("copied", 70)
+    rows = [(1, copied, "a"), (2, copied, "b"), (2, alone, "c"), (2, alone, "c"), (None, copied, "d"), (None, None, "e")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, text_key string")
+    left = without_repeats(documents)
+    assert left.columns == documents.columns
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [rows[0], (2, "", "b"), *rows[2:]]))

@@ -45,3 +45,12 @@ def test_made_up_overlaps_and_odd_texts(spark):
     rng.shuffle(texts)
     check_cut(spark.createDataFrame([(k * 3, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4))
     assert cut_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id(spark):
+    # Made-up rows: a text without any repeat has the id of one that is a copy.
+    alone, copied = " ".join(map(str, range(1000, 1090))), " ".join(map(str, range(5000, 5080)))
+    rows = [(1, copied), (2, copied), (2, alone), (2, alone), (None, copied), (None, None)]
+    found = cut_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in found)
+    assert left == sorted([("1", copied), ("2", ""), ("2", alone), ("2", alone), ("None", copied), ("None", "")])
