@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import zstandard
 
 SLICE_BYTES = 1 << 21
+# For steps that send or settle nothing by slice, and so lose nothing by small ones.
+SMALL_SLICE_BYTES = 1 << 19
 
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)

@@ -18,7 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcredit.llm.bytetext import Slice, byte_class, constants, packed_texts, slices, without_spans
+from clickcredit.llm.bytetext import SMALL_SLICE_BYTES, Slice, byte_class, constants, packed_texts, slices, without_spans
+from clickcredit.llm.rowkeys import with_text_keys
 from clickcredit.runtime import scratch_path
 from clickcredit.sources.tables import read_table
 
@@ -184,14 +185,15 @@ def repeated_spans(
     stored below the checkpoint folder, then followed to both sides.
 
     Keys are whole numbers; rows with a null key have no spans. Null and empty texts
-    have no chunks. Repeated rows with the same key don't count as repeats.
+    have no chunks. Rows with the same key don't count as repeats of each other, and their
+    spans can't be told apart; ``without_repeats`` gives such texts keys of their own.
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), SMALL_SLICE_BYTES):
                 found = chunk_rows(part, keys[part.first : part.first + len(part)], chunk_bytes)
                 holder, held = found.pop("holder"), found.pop("held")
                 settled = found["repeated"] = holder < found["key"]
@@ -215,20 +217,24 @@ def repeated_spans(
 
 def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", **options) -> DataFrame:
     """The documents, with all their columns, less the passages that ``repeated_spans``
-    finds. Documents without such passages stay as they are."""
+    finds. Documents without such passages stay as they are. Different texts that share an
+    id count as documents of their own, in the order of their hashes; copies of one row are
+    cut alike. Rows with a null id and null or empty texts stay."""
+    columns = documents.columns
+    documents, own = with_text_keys(documents, text, key)
     ordered = F.array_sort(F.collect_list(F.struct("start", "end")))
     edges = F.flatten(F.transform(ordered, lambda x: F.array(x["start"], x["end"]))).alias("edges")
-    spans = repeated_spans(documents, text, key, **options).groupBy(F.col(key).alias("key")).agg(edges)
-    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
-    rows = documents.select(document, F.col(key).cast("long").alias("own")).join(spans, F.col("own") == F.col("key"), "left")
+    spans = repeated_spans(documents, text, own, **options).groupBy(F.col(own).alias("key")).agg(edges)
+    document = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document")
+    rows = documents.select(document, F.col(own).cast("long").alias("own")).join(spans, F.col("own") == F.col("key"), "left")
 
     @F.pandas_udf("string")
     def kept(texts: pd.Series, edges: pd.Series) -> pd.Series:
         return pd.Series([without_spans(t, e) for t, e in zip(texts, edges)], dtype=object)
 
-    columns = {c: F.col("document").getField(c) for c in documents.columns}
-    columns[text] = kept(columns[text], F.col("edges"))
-    return rows.select(*[column.alias(c) for c, column in columns.items()])
+    results = {c: F.col("document").getField(c) for c in columns}
+    results[text] = kept(results[text], F.col("edges"))
+    return rows.select(*[column.alias(c) for c, column in results.items()])
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.bytetext import LOWER, Slice, slices
+from clickcredit.llm.bytetext import LOWER, SMALL_SLICE_BYTES, Slice, slices
 from clickcredit.sources.tables import read_table
 
 # Q-grams of eight bytes are compared as whole numbers.
@@ -202,17 +202,18 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, text: str = "tex
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id") -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark passage."""
-    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
-    rows = documents.select(document, F.col(text).alias("text"))
-    schema = f"document {rows.schema['document'].dataType.simpleString()}, text string"
+    """The documents, with all their columns, that hold no benchmark passage. Null and empty
+    texts stay; of repeated rows all stay or none."""
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    schema = f"document {rows.schema['document'].dataType.simpleString()}"
+    place = documents.columns.index(text)
 
     def clean(block: list[tuple[object, str]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Passages.index(block)
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
-                for part in slices(batch.column("text")):
+                for part in slices(batch.column("document").field(place), SMALL_SLICE_BYTES):
                     keep[[part.first + where for where, *_ in find_passages(part, known)]] = False
                 yield batch.filter(pa.array(keep))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm.bytetext import LOWER, PLAIN_WORD, SPACED_WORD, Slice, byte_class, distinct_per_text, prefix_hash, slices, span_hash, words
+from clickcredit.llm.bytetext import LOWER, PLAIN_WORD, SMALL_SLICE_BYTES, SPACED_WORD, Slice, byte_class, distinct_per_text, prefix_hash, slices, span_hash, words
 from clickcredit.sources.tables import read_table
 
 WORD_BITS = 16
@@ -201,12 +201,14 @@ def score_quality(documents: DataFrame, machine: Machine, text: str = "text", si
     feature of its own. Repeated rows are scored each.
     """
     document = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    rows = documents.select(document.alias("document"), F.col(text).alias("text"), F.col(size).cast("double").alias("recorded"))
+    rows = documents.select(document.alias("document"), F.col(size).cast("double").alias("recorded"))
+    place = documents.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             recorded = _recorded(batch)
-            found = [machine.score(text_features(part, recorded[part.first : part.first + len(part)])) for part in slices(batch.column("text"))]
+            parts = slices(batch.column("document").field(place), SMALL_SLICE_BYTES)
+            found = [machine.score(text_features(part, recorded[part.first : part.first + len(part)])) for part in parts]
             scores = np.concatenate(found) if found else np.zeros(0)
             yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(scores, pa.float64())], ["document", "score"])
 
