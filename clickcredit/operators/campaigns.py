@@ -1,4 +1,4 @@
-"""What campaigns bring over time: users' paths to a purchase, and cohorts of new users.
+"""What campaigns bring: users' paths to a purchase, cohorts of new users, shared audiences.
 
 A user's history is reduced before it is joined: to one row per campaign for the paths, and
 to one row per week for the cohorts. So a user with very many events costs no more than the
@@ -90,3 +90,27 @@ def campaign_cohorts(clean_events: DataFrame, purchases: DataFrame) -> DataFrame
         F.date_from_unix_date(cohort * 7 - _DAYS_SINCE_MONDAY).alias("cohortWeek"),
         (F.col("week") - cohort).alias("weeksSince"),
     ).agg(F.count("active").alias("activeUsers"), F.coalesce(exact_sum(F.col("billingCost")), F.lit(0.0)).alias("confirmedRevenue"))
+
+
+def campaign_audience_overlap(clean_events: DataFrame) -> DataFrame:
+    """Pairs of campaigns from which the same known users opened the app.
+
+    campaignA and campaignB (the smaller id first), usersA and usersB (each one's audience),
+    sharedUsers, and overlapShare, the part of the smaller audience that both reach. A user
+    counts once however often they came, and their pairs are added up before the shuffle, so
+    what is shuffled is bounded by the number of campaigns."""
+    opens = clean_events.where((F.col("eventType") == APP_OPEN) & F.col(USER).isNotNull() & _campaign().isNotNull())
+    reached = opens.groupBy(USER).agg(F.array_sort(F.collect_set(_campaign())).alias("campaigns"))
+
+    def with_later(campaign: Column, place: Column) -> Column:
+        later = F.slice("campaigns", place + 2, F.size("campaigns"))
+        return F.transform(later, lambda other: F.struct(campaign.alias("campaignA"), other.alias("campaignB")))
+
+    pairs = reached.select(F.inline(F.flatten(F.transform("campaigns", with_later))))
+    shared = pairs.groupBy("campaignA", "campaignB").agg(F.count(F.lit(1)).alias("sharedUsers"))
+    sizes = reached.select(F.explode("campaigns").alias("campaign")).groupBy("campaign").agg(F.count(F.lit(1)).alias("users"))
+    return (
+        shared.join(sizes.toDF("campaignA", "usersA"), "campaignA")
+        .join(sizes.toDF("campaignB", "usersB"), "campaignB")
+        .select("campaignA", "campaignB", "usersA", "usersB", "sharedUsers", (F.col("sharedUsers") / F.least("usersA", "usersB")).alias("overlapShare"))
+    )

@@ -35,7 +35,7 @@ def attribute_key_profile(clean_events: DataFrame) -> DataFrame:
     the key. Keys and types compare exactly."""
     keys = F.array_distinct(F.map_keys("attributes"))
     entries = clean_events.select("eventType", "attributes", F.explode(keys).alias("attrKey"))
-    entries = entries.withColumn("attrValue", F.col("attributes").getItem(F.col("attrKey")))
+    entries = entries.withColumn("attrValue", F.col("attributes")[F.col("attrKey")])
     return entries.groupBy("eventType", "attrKey").agg(
         F.count(F.lit(1)).alias("events"),
         F.count("attrValue").alias("nonNullValues"),

@@ -292,3 +292,8 @@ def user_campaign_touch_paths(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Activity and revenue of each campaign's new users, by weeks since they joined."""
     return CA.campaign_cohorts(_events(spark, folder, "strict"), _purchases(spark, folder))
+
+
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of campaigns that reach the same users, and how far their audiences overlap."""
+    return CA.campaign_audience_overlap(_events(spark, folder, "strict"))

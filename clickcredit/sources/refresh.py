@@ -32,7 +32,8 @@ def _read_dates(spark: SparkSession, path: str) -> DataFrame:
 def _identity() -> list[Column]:
     """What makes two rows the same event: all columns, whatever the order of the keys."""
     return [F.col(f.name) for f in CLEAN_BY_DATE.fields if f.name != "attributes"] + [
-        F.array_sort(F.map_entries("attributes")).alias("entries")
+        F.array_sort(F.map_entries("attributes")).alias("entries"),
+        F.col("attributes"),
     ]
 
 
@@ -44,9 +45,9 @@ def missing_events(events: DataFrame, stored: DataFrame) -> DataFrame:
     both = events.select(*_identity(), F.lit(False).alias("known")).unionByName(
         stored.select(*_identity(), F.lit(True).alias("known"))
     )
-    keys = [c for c in both.columns if c != "known"]
-    new = both.groupBy(*keys).agg(F.max("known").alias("known")).where(~F.col("known"))
-    return new.withColumn("attributes", F.map_from_entries("entries")).select(*CLEAN_BY_DATE.names)
+    keys = [c for c in both.columns if c not in ("known", "attributes")]
+    new = both.groupBy(*keys).agg(F.max("known").alias("known"), F.first("attributes").alias("attributes"))
+    return new.where(~F.col("known")).select(*CLEAN_BY_DATE.names)
 
 
 def refresh_clean_partitions(spark: SparkSession, raw_events: DataFrame, table_path: str, ledger_path: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Touch paths and cohorts against plain loops over all events."""
+"""Touch paths, cohorts and shared audiences against plain loops over all events."""
 
 import datetime
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -102,9 +103,27 @@ def test_cohorts_with_ties_repeats_and_unnamed_users(spark):
     assert math.isnan(first[1].confirmedRevenue)
 
 
+def _overlaps(events):
+    audiences = defaultdict(set)
+    for e in events:
+        campaign = (e.attributes or {}).get("campaign_id")
+        if e.eventType == "app_open" and e.userId is not None and campaign is not None:
+            audiences[campaign].add(e.userId)
+    pairs = {(a, b): (audiences[a], audiences[b]) for a, b in combinations(sorted(audiences), 2)}
+    return {(*key, len(a), len(b), len(a & b), len(a & b) / min(len(a), len(b))) for key, (a, b) in pairs.items() if a & b}
+
+
+def test_shared_audiences(spark):
+    events = _tables(spark)[0]
+    found = [tuple(r) for r in CA.campaign_audience_overlap(events).collect()]
+    assert set(found) == _overlaps(events.collect()) and len(found) == 3
+
+
 def test_shared_tables(spark, data_root):
     folder = f"{data_root}/sf0.01"
     events, bills = batch.clean_clickstream_strict(spark, folder).collect(), batch.clean_purchases(spark, folder).collect()
     found = batch.user_campaign_touch_paths(spark, folder).collect()
     assert Counter((*map(str, r[:4]), r.userId, tuple(r.campaignIds)) for r in found) == _paths(events, bills)
     _check_cohorts(batch.campaign_cohorts(spark, folder), _cohorts(events, bills))
+    shared = [tuple(r) for r in batch.campaign_audience_overlap(spark, folder).collect()]
+    assert set(shared) == _overlaps(events) and len(shared) == len(set(shared))

@@ -22,7 +22,7 @@ def _raw(spark):
     rows = [row(1, 0, 1), row(1, 0, 1), row(2, 1, 1), row(3, 2, 1)]
     # Delivered again with its keys in another order; late events; a new day; a broken text.
     rows += [row(1, 0, 2, "{'b': 2, 'a': 1}"), row(2, 1, 2), row(4, 1, 2), row(4, 1, 3), row(5, 7, 3, None), row(5, 7, 3, "{'a"), row(6, 7, 3, "{}")]
-    rows += [(None, None, None, None, None, 4)]
+    rows += [(None, None, None, None, None, 4), row(7, 7, 5, "{'a': 1, 'a': 1}"), row(7, 7, 5, "{'a': 1, 'a': 1}")]
     return spark.createDataFrame(rows, RAW)
 
 
@@ -58,7 +58,7 @@ def test_adds_only_what_is_missing(spark, workdir):
     files = _files(workdir)
     second = R.refresh_clean_partitions(spark, raw, f"{workdir}/clean", f"{workdir}/ledger")
     day = DAY.date()
-    assert sorted(map(tuple, second.collect())) == [(day + datetime.timedelta(days=1), 1, 1), (day + datetime.timedelta(days=7), 0, 2)]
+    assert sorted(map(tuple, second.collect())) == [(day + datetime.timedelta(days=1), 1, 1), (day + datetime.timedelta(days=7), 0, 3)]
     assert _stored(spark, workdir) == _expected(raw)
     # Dates that gained nothing keep their files, and a rerun changes nothing at all.
     after = _files(workdir)
@@ -66,7 +66,7 @@ def test_adds_only_what_is_missing(spark, workdir):
     assert R.refresh_clean_partitions(spark, raw, f"{workdir}/clean", f"{workdir}/ledger").collect() == []
     assert _files(workdir) == after
     recorded = read_ledger(spark, f"{workdir}/ledger").where("tableName = 'app_clickstream'").select("shard").collect()
-    assert sorted(r.shard for r in recorded) == [1, 2, 3, 4]
+    assert sorted(r.shard for r in recorded) == [1, 2, 3, 4, 5]
 
 
 @pytest.mark.parametrize("stop", ["scratch_path", "record_shards"])
