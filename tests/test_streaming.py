@@ -1,3 +1,4 @@
+import glob
 import os
 from datetime import datetime, timedelta
 
@@ -100,3 +101,15 @@ def test_attribution_stream_revises_late_history(spark, workdir):
     assert _same(read_attribution(spark, state), expected)
     assert [tuple(r) for r in read_top_campaigns(spark, state).collect()] == [tuple(r) for r in R.top_campaigns(expected).collect()]
     assert _same(read_top_channels(spark, state), R.top_channels(expected))
+
+
+def test_attribution_stream_keeps_a_bucket_in_one_file(spark, workdir):
+    # Made-up purchases of many users; scattered over small files, each batch would take far longer.
+    src, state = os.path.join(workdir, "src"), os.path.join(workdir, "state")
+    events = {1: [(f"u{n}", f"e{n}", "purchase", T, f"{{'purchase_id': 'p{n}'}}") for n in range(200)]}
+    purchases = {1: [(f"p{n}", T, 1.0, True) for n in range(200)]}
+    _write(src, events, purchases)
+    run_attribution_stream(spark, src, state, os.path.join(workdir, "ckpt"), user_buckets=1)
+    assert _same(read_attribution(spark, state), _batch_attribution(spark, events, purchases))
+    for table in ("events/batch=0", "touches", "attribution"):
+        assert len(glob.glob(f"{state}/{table}/userBucket=0/*.parquet")) == 1
