@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from clickcredit.operators.clean import clean_clickstream
 from clickcredit.schemas import CLICKSTREAM, RAW_CLICKSTREAM
-from clickcredit.streaming.sources import shard_stream
+from clickcredit.streaming.sources import shard_stream, spread_rows
 
 
 def run_clean_stream(
@@ -27,7 +27,7 @@ def run_clean_stream(
     shard and stops, else it keeps running. Returns the streaming query."""
     events = shard_stream(spark, source_root, CLICKSTREAM, RAW_CLICKSTREAM)
     writer = (
-        clean_clickstream(events.drop("shard"), mode)
+        clean_clickstream(spread_rows(events.drop("shard")), mode)
         .writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
