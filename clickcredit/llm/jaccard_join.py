@@ -10,6 +10,7 @@ passes is decided by intersecting the sorted shingle arrays.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -35,6 +36,8 @@ _BAND = math.log(1.25)
 SENT_KEYS = 1_000_000
 # Rows of one call that compares groups of documents; a group is never cut.
 CALL_ROWS = 20_000
+# Keys of found pairs (8 MB) after which repeated pairs are removed between tiles.
+HELD_KEYS = 1 << 20
 # Pairs of documents whose shingle sets are held at a time.
 HELD_PAIRS = 256
 
@@ -139,6 +142,15 @@ def similar(overlap: int, size_a: int, size_b: int, percent: int) -> bool:
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
+def _distinct_pairs(found: array) -> np.ndarray:
+    """Rows (a, b), sorted and each once, of keys that stand in pairs in ``found``."""
+    pairs = np.frombuffer(found, dtype=np.int64).reshape(-1, 2)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    new = np.ones(len(pairs), dtype=bool)
+    new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
+    return pairs[new]
+
+
 def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
     """Pairs within a tile that may be similar by size and bitmap; ``rows`` holds whole
     tiles. Documents that belong together already aren't compared, nor are those of the
@@ -148,8 +160,12 @@ def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
     data, own = rows["bits"].to_pylist(), rows["own"].to_pylist()
     names = np.column_stack([rows["shingle"].to_numpy(), rows["tile"].to_numpy()])
     edges = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-    found = set()
+    # Plain numbers: there can be millions of pairs, and tuples need ten times the memory.
+    found, most = array("q"), HELD_KEYS
     for low, high in zip(edges, edges[1:]):
+        if len(found) > most:
+            found = array("q", _distinct_pairs(found).tobytes())
+            most = max(HELD_KEYS, 2 * len(found))
         width = min(map(len, data[low:high]))
         maps = [_bitmap(d, width) for d in data[low:high]]
         for i in range(low, high):
@@ -161,8 +177,9 @@ def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
                     other = maps[j - low]
                     bound = min(size - (bits & ~other).bit_count(), sizes[j] - (other & ~bits).bit_count())
                     if 100 * bound >= percent * (size + sizes[j] - bound):
-                        found.add((keys[i], keys[j]))
-    pairs = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
+                        found.append(keys[i])
+                        found.append(keys[j])
+    pairs = _distinct_pairs(found)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 

@@ -1,5 +1,8 @@
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from clickcredit.llm import jaccard_join
 from clickcredit.sources.tables import read_table
@@ -75,3 +78,16 @@ def test_bitmaps_bound_the_overlap():
         for values, size in ((a, 64), (b, 32)):
             data.append((len(values), sum({1 << (v % (size * 8)) for v in values}).to_bytes(size, "little")))
         assert jaccard_join.overlap_bound(*data[0], *data[1]) >= len(a & b)
+
+
+def test_found_pairs_take_little_memory():
+    # Made-up sets with equal sizes and bitmaps, so that all of them may be similar.
+    n = 500
+    same = {"shingle": 1, "tile": 1, "size": 64, "own": True, "bits": bytes(8)}
+    rows = pa.table({name: [value] * n for name, value in same.items()} | {"key": range(n), "component": range(n)})
+    tracemalloc.start()
+    pairs = jaccard_join.compare_tiles(rows, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs.num_rows == n * (n - 1) // 2
+    assert peak < 80 * pairs.num_rows
