@@ -9,6 +9,7 @@ from clickcredit.operators import clean as CL
 from clickcredit.operators import reports as R
 from clickcredit.operators import sessions as S
 from clickcredit.schemas import CLICKSTREAM, CLICKSTREAM_COLUMNS, PURCHASE_COLUMNS, PURCHASES
+from clickcredit.streaming import attribution_stream
 from clickcredit.streaming.attribution_stream import (
     read_attribution,
     read_top_campaigns,
@@ -103,6 +104,19 @@ def test_attribution_stream_revises_late_history(spark, workdir):
     assert _same(read_top_channels(spark, state), R.top_channels(expected))
 
 
+def test_attribution_stream_spreads_only_long_histories(spark, workdir, monkeypatch):
+    src, events, purchases = os.path.join(workdir, "src"), _events(), _purchases()
+    _write(src, events, purchases)
+    expected, scans, whole = _batch_attribution(spark, events, purchases), [], S.session_labels
+    monkeypatch.setattr(S, "session_labels", lambda *args, **more: scans.append(1) or whole(*args, **more))
+    for most, spread in ((1_000_000, False), (2, True)):
+        monkeypatch.setattr(attribution_stream, "USER_EVENTS", most)
+        state = os.path.join(workdir, f"state-{most}")
+        run_attribution_stream(spark, src, state, os.path.join(workdir, f"ckpt-{most}"), user_buckets=2)
+        assert _same(read_attribution(spark, state), expected)
+        assert bool(scans) == spread
+
+
 def test_attribution_stream_keeps_a_bucket_in_one_file(spark, workdir):
     # Made-up purchases of many users; scattered over small files, each batch would take far longer.
     src, state = os.path.join(workdir, "src"), os.path.join(workdir, "state")
