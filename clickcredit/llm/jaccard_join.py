@@ -4,13 +4,13 @@ Two sets with a similarity of 0.8 or more share one of the first 20% of their sh
 in any fixed order. So only documents that share such a shingle are compared, in tiles
 of similar set size, by bitmaps into which shingles are hashed: each bit that one has
 alone is a shingle that the other lacks, which bounds the overlap from above. What
-passes is decided by intersecting the sorted shingle arrays.
+passes is decided by the shingles themselves. No step lists all pairs of a large group:
+each names as many as it takes to hold the group together.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,8 +36,9 @@ _BAND = math.log(1.25)
 SENT_KEYS = 1_000_000
 # Rows of one call that compares groups of documents; a group is never cut.
 CALL_ROWS = 20_000
-# Keys of found pairs (8 MB) after which repeated pairs are removed between tiles.
-HELD_KEYS = 1 << 20
+# Texts of one call that compares whole texts, and about how many of a group are compared
+# with each other at once; larger groups are dealt out to several calls.
+CALL_TEXTS, BLOCK_TEXTS = 2000, 500
 # Pairs of documents whose shingle sets are held at a time.
 HELD_PAIRS = 256
 
@@ -142,45 +143,62 @@ def similar(overlap: int, size_a: int, size_b: int, percent: int) -> bool:
     return 100 * overlap >= percent * (size_a + size_b - overlap)
 
 
-def _distinct_pairs(found: array) -> np.ndarray:
-    """Rows (a, b), sorted and each once, of keys that stand in pairs in ``found``."""
-    pairs = np.frombuffer(found, dtype=np.int64).reshape(-1, 2)
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    new = np.ones(len(pairs), dtype=bool)
-    new[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-    return pairs[new]
+class _Groups:
+    """Things 0, 1, 2 and so on in groups: ``of[i]`` is the group of ``i``."""
+
+    def __init__(self, of: list[int]):
+        self.of, self.members = of, {}
+        for i, group in enumerate(of):
+            self.members.setdefault(group, []).append(i)
+
+    def join(self, i: int, j: int) -> None:
+        """Makes one group of those of ``i`` and ``j``, which differ."""
+        small, large = sorted((self.of[i], self.of[j]), key=lambda group: len(self.members[group]))
+        moved = self.members.pop(small)
+        self.members[large] += moved
+        for k in moved:
+            self.of[k] = large
+
+
+def _edges(rows: pa.Table, names: list[str]) -> list[int]:
+    """Where runs of rows that agree in ``names`` start, and the number of rows."""
+    held = np.column_stack([rows[name].to_numpy() for name in names])
+    return [0, *(np.flatnonzero((held[1:] != held[:-1]).any(axis=1)) + 1).tolist(), len(held)]
+
+
+def _key_pairs(found: list[tuple[int, int]]) -> pa.Table:
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
     """Pairs within a tile that may be similar by size and bitmap; ``rows`` holds whole
-    tiles. Documents that belong together already aren't compared, nor are those of the
-    next size band among themselves, which have a tile of their own."""
+    tiles. Of all such pairs only as many are given as connect the same documents, so
+    fewer than there are documents. Documents that belong together already aren't
+    compared, nor are those of the next size band among themselves, which have a tile of
+    their own."""
     rows = rows.sort_by([("shingle", "ascending"), ("tile", "ascending"), ("size", "ascending"), ("key", "ascending")])
     keys, sizes, parts = (rows[c].to_pylist() for c in ("key", "size", "component"))
     data, own = rows["bits"].to_pylist(), rows["own"].to_pylist()
-    names = np.column_stack([rows["shingle"].to_numpy(), rows["tile"].to_numpy()])
-    edges = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-    # Plain numbers: there can be millions of pairs, and tuples need ten times the memory.
-    found, most = array("q"), HELD_KEYS
+    distinct, place = np.unique(rows["key"].to_numpy(), return_inverse=True)
+    place, met = place.tolist(), _Groups(list(range(len(distinct))))
+    group, found = met.of, []
+    edges = _edges(rows, ["shingle", "tile"])
     for low, high in zip(edges, edges[1:]):
-        if len(found) > most:
-            found = array("q", _distinct_pairs(found).tobytes())
-            most = max(HELD_KEYS, 2 * len(found))
         width = min(map(len, data[low:high]))
         maps = [_bitmap(d, width) for d in data[low:high]]
         for i in range(low, high):
-            size, part, bits, limit = sizes[i], parts[i], maps[i - low], sizes[i] * 100 // percent
+            size, part, bits, limit, at = sizes[i], parts[i], maps[i - low], sizes[i] * 100 // percent, place[i]
             for j in range(i + 1, high):
                 if sizes[j] > limit:
                     break
-                if parts[j] != part and (own[i] or own[j]):
+                if parts[j] != part and group[place[j]] != group[at] and (own[i] or own[j]):
                     other = maps[j - low]
                     bound = min(size - (bits & ~other).bit_count(), sizes[j] - (other & ~bits).bit_count())
                     if 100 * bound >= percent * (size + sizes[j] - bound):
-                        found.append(keys[i])
-                        found.append(keys[j])
-    pairs = _distinct_pairs(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+                        found.append((keys[i], keys[j]))
+                        met.join(at, place[j])
+    return _key_pairs(found)
 
 
 def _unpacked_sets(packed: pa.Array, width: int) -> list[np.ndarray]:
@@ -192,6 +210,42 @@ def _unpacked_sets(packed: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def compare_texts(rows: pa.Table, width: int, percent: int) -> pa.Table:
+    """Pairs of similar texts, as many as it takes to connect all that are linked.
+
+    ``rows`` holds whole groups (equal ``cluster``, ``x`` and ``y``) of packed texts from
+    the blocks x and y of a cluster. Texts of one block are compared with each other only
+    where x and y are the same."""
+    rows = rows.sort_by([("cluster", "ascending"), ("x", "ascending"), ("y", "ascending"), ("key", "ascending")])
+    edges, found = _edges(rows, ["cluster", "x", "y"]), []
+    for low, high in zip(edges, edges[1:]):
+        part = rows.slice(low, high - low)
+        sets = _unpacked_sets(part["packed"], width)
+        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+        part, sets = part.take(order), [sets[i] for i in order]
+        keys, blocks, linked = part["key"].to_pylist(), part["block"].to_numpy(), _Groups(part["component"].to_pylist())
+        sizes = np.array([*map(len, sets)])
+        bounds = np.append(0, np.cumsum(sizes))
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        inside = np.zeros(len(distinct), dtype=np.int64)
+        ends = np.searchsorted(sizes, sizes * 100 // percent, side="right").tolist()
+        for i, end in enumerate(ends):
+            if end <= i + 1 or not sizes[i]:
+                continue
+            own = numbers[bounds[i] : bounds[i + 1]]
+            inside[own] = 1
+            overlaps = np.add.reduceat(inside[numbers[bounds[i + 1] : bounds[end]]], bounds[i + 1 : end] - bounds[i + 1])
+            inside[own] = 0
+            near = 100 * overlaps >= percent * (sizes[i] + sizes[i + 1 : end] - overlaps)
+            if part["x"][0] != part["y"][0]:
+                near &= blocks[i + 1 : end] != blocks[i]
+            for j in (np.flatnonzero(near) + i + 1).tolist():
+                if linked.of[i] != linked.of[j]:
+                    found.append((keys[i], keys[j]))
+                    linked.join(i, j)
+    return _key_pairs(found)
+
+
 def similar_pairs(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) whose texts, packed in x and y, have similar shingle sets."""
     for batch in batches:
@@ -214,8 +268,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     No link is lost: equal sets are linked by their digests; then each document is
     compared with the first one of every group it shares a rare shingle with; at last,
     all documents that still share one but belong to different components are compared
-    in tiles. The middle step joins large groups of near copies by few comparisons, so
-    the last one has little left to do. Shingles that very many documents share are
+    in tiles by their bitmaps, and the texts that this connects by their shingles. The
+    middle step joins large groups of near copies by few comparisons, so the last one has
+    little left to do. Shingles that very many documents share are
     tried last, so common passages bring no documents together.
 
     Keys are whole numbers; rows with a null key are left out. A text of fewer words is
@@ -249,17 +304,18 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     def side(name: str) -> DataFrame:
         return features.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
 
+    def texts(keys: DataFrame) -> DataFrame:
+        """The texts of these keys, each once."""
+        asked = stored(keys, "compared")
+        asked = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
+        # Compressed texts have about a third of the size of their shingle sets.
+        return rows.join(asked, "key", "left_semi").mapInArrow(packed_texts, "key long, packed binary").dropDuplicates(["key"])
+
     def verified(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose shingle sets are similar."""
         pairs = stored(pairs, "pairs")
-
-        def texts(side: str, name: str) -> DataFrame:
-            asked = stored(pairs.select(F.col(side).alias("key")).distinct(), "compared")
-            asked = F.broadcast(asked) if asked.count() <= SENT_KEYS else asked
-            # Compressed texts have about a third of the size of their shingle sets.
-            return rows.join(asked, "key", "left_semi").mapInArrow(packed_texts, "key long, packed binary").dropDuplicates(["key"]).toDF(side, name)
-
-        both = pairs.join(texts("a", "x"), "a").join(texts("b", "y"), "b").select("a", "b", "x", "y")
+        x, y = (texts(pairs.select(F.col(side).alias("key")).distinct()) for side in ("a", "b"))
+        both = pairs.join(x.toDF("a", "x"), "a").join(y.toDF("b", "y"), "b").select("a", "b", "x", "y")
         return both.mapInArrow(partial(similar_pairs, width=width, percent=percent), "a long, b long")
 
     led = met.where("key > leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct().join(side("a"), "a").join(side("b"), "b")
@@ -289,8 +345,24 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
         .withColumn("call", F.pmod(F.xxhash64("shingle", "tile"), F.lit(calls)))
         .select("call", "shingle", "tile", "key", "size", "component", "own", "bits")
     )
-    pairs = tiled.groupBy("call").applyInArrow(lambda rows: compare_tiles(rows, percent), "a long, b long")
-    components = connected_components(links.union(verified(pairs.distinct())))
+    maybe = tiled.groupBy("call").applyInArrow(lambda rows: compare_tiles(rows, percent), "a long, b long")
+
+    # Every link that is left joins two texts of one cluster. Blocks of a large cluster are
+    # compared two by two, in calls of their own.
+    clusters = stored(connected_components(stored(maybe, "maybe")).withColumnRenamed("component", "cluster"), "clusters")
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    dealt = (
+        clusters.join(blocks, "cluster")
+        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+        .join(parts, "key", "left")
+        .join(texts(clusters.select("key")), "key")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cluster", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "key", F.coalesce("component", "key").alias("component"), "packed")
+    )
+    calls = clusters.count() // CALL_TEXTS + 1
+    called = dealt.groupBy(F.pmod(F.xxhash64("cluster", "x", "y"), F.lit(calls)))
+    found = called.applyInArrow(lambda rows: compare_texts(rows, width, percent), "a long, b long")
+    components = connected_components(links.union(found))
     return (
         features.groupBy("key").agg(F.max("size").alias("n_shingles"))
         .join(components, "key", "left")

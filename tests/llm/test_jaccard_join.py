@@ -61,6 +61,21 @@ def test_copies_with_random_edits_around_the_limit(spark):
     check_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(6))
 
 
+def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(jaccard_join, "CALL_TEXTS", 10)
+    rng = random.Random(5)
+    # Made-up copies of one text whose similarity is about 0.8, so only some are linked.
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for key in range(60):
+        copy = list(base)
+        for _ in range(rng.randint(1, 5)):
+            copy[rng.randrange(len(copy))] = f"x{rng.random()}"
+        rows.append((key, " ".join(copy)))
+    check_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(None, "a b", 1), (5, "a b", 2), (3, "A b", 3), (9, "c", 4), (9, "c", 4)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
@@ -89,5 +104,7 @@ def test_found_pairs_take_little_memory():
     pairs = jaccard_join.compare_tiles(rows, 80)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert pairs.num_rows == n * (n - 1) // 2
-    assert peak < 80 * pairs.num_rows
+    # As many as it takes to connect all sets, not all pairs of them.
+    assert pairs.num_rows == n - 1
+    assert len(set(pairs["a"].to_pylist() + pairs["b"].to_pylist())) == n
+    assert peak < 80 * n * (n - 1) // 2
