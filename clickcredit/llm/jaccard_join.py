@@ -30,7 +30,8 @@ PERCENT = 80
 # A shingle is common if it makes up more than one in COMMON of all. There can't be
 # more than COMMON such shingles, however large the corpus.
 COMMON = 1 << 18
-_COUNTED = 1 << 22
+# Shingles that a task counts at a time (8 MB, and a few times that while it counts).
+_COUNTED = 1 << 20
 _BAND = math.log(1.25)
 # Up to so many document keys (8 MB) are sent to all tasks; more are joined by a shuffle.
 SENT_KEYS = 1_000_000
