@@ -69,7 +69,8 @@ def powers(kind: str, count: int) -> np.ndarray:
     known = _POWERS.get(kind)
     if known is None or len(known) < count:
         base = _BASE if kind == "base" else _INVERSE
-        steps = np.full(max(count, SLICE_BYTES + 1), base, dtype=np.uint64)
+        # Up to the next multiple of a small slice, so that few slices ask for more.
+        steps = np.full(-(-count // SMALL_SLICE_BYTES) * SMALL_SLICE_BYTES + 1, base, dtype=np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
         if count <= _KEPT_POWERS:

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcredit.llm.bytetext import LOWER, SPACED_WORD, Slice, constants, distinct_per_text, mix, packed_texts, prefix_hash, shingles, slices, span_hash, words
+from clickcredit.llm.bytetext import LOWER, SMALL_SLICE_BYTES, SPACED_WORD, Slice, constants, distinct_per_text, mix, packed_texts, prefix_hash, shingles, slices, span_hash, words
 from clickcredit.llm.components import connected_components
 from clickcredit.runtime import scratch_path
 from clickcredit.sources.tables import read_table
@@ -40,6 +40,8 @@ CALL_ROWS = 20_000
 # Texts of one call that compares whole texts, and about how many of a group are compared
 # with each other at once; larger groups are dealt out to several calls.
 CALL_TEXTS, BLOCK_TEXTS = 2000, 500
+# Digests of sets that a task keeps to know equal ones by (about 3 MB).
+KEPT_DIGESTS = 1 << 14
 # Pairs of documents whose shingle sets are held at a time.
 HELD_PAIRS = 256
 
@@ -56,7 +58,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
     """Keys, shingles and bounds of slice after slice."""
     for batch in batches:
         keys = batch.column("key").to_numpy(zero_copy_only=False)
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("text"), SMALL_SLICE_BYTES):
             yield keys[part.first : part.first + len(part)], *shingle_sets(part, width)
 
 
@@ -110,7 +112,8 @@ def set_features(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 def first_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The shingles of each text by which similar ones must meet, rare ones first. Of
-    equal sets in a slice only the first is given."""
+    equal sets that follow each other closely only the first is given."""
+    seen: set[tuple[int, int]] = set()
     for keys, values, bounds in _sets(batches, width):
         sizes = np.diff(bounds)
         text = np.repeat(np.arange(len(keys)), sizes)
@@ -119,8 +122,13 @@ def first_shingles(batches: Iterator[pa.RecordBatch], width: int, percent: int,
         order = np.lexsort((values, often, text))
         needed = sizes - -(-percent * sizes // 100) + 1
         order = order[np.arange(len(order)) - bounds[text] < needed[text]]
-        _, first = np.unique(np.column_stack(_set_digests(values, bounds)), axis=0, return_index=True)
-        order = order[np.isin(text[order], first)]
+        if len(seen) > KEPT_DIGESTS:
+            seen.clear()
+        new = np.zeros(len(keys), dtype=bool)
+        for i, digest in enumerate(zip(*(side.tolist() for side in _set_digests(values, bounds)))):
+            new[i] = digest not in seen
+            seen.add(digest)
+        order = order[new[text[order]]]
         yield pa.RecordBatch.from_arrays([pa.array(values[order].view(np.int64)), pa.array(keys[text[order]])], ["shingle", "key"])
 
 
@@ -205,7 +213,7 @@ def compare_tiles(rows: pa.Table, percent: int) -> pa.Table:
 def _unpacked_sets(packed: pa.Array, width: int) -> list[np.ndarray]:
     texts = pa.array([zstandard.decompress(text) for text in packed.to_pylist()], pa.large_binary())
     sets = []
-    for part in slices(texts):
+    for part in slices(texts, SMALL_SLICE_BYTES):
         values, bounds = shingle_sets(part, width)
         sets += np.split(values, bounds[1:-1])
     return sets

@@ -2,6 +2,7 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from clickcredit.llm import jaccard_join
@@ -108,3 +109,18 @@ def test_found_pairs_take_little_memory():
     assert pairs.num_rows == n - 1
     assert len(set(pairs["a"].to_pylist() + pairs["b"].to_pylist())) == n
     assert peak < 80 * n * (n - 1) // 2
+
+
+def test_first_shingles_take_little_memory():
+    # Made-up texts, 3 MB in all.
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(440)) for _ in range(1000)]
+    # Copies follow in a later slice; theirs need not be given again.
+    batch = pa.record_batch({"key": range(1100), "text": texts + texts[:100]})
+    none = np.zeros(0, dtype=np.uint64)
+    tracemalloc.start()
+    keys = {key for found in jaccard_join.first_shingles(iter([batch]), 5, 80, none) for key in found["key"].to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert keys == set(range(1000))
+    assert peak < 60 << 20
