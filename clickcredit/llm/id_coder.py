@@ -33,9 +33,11 @@ _TOTAL = 12  # distributions of outcomes add up to 1 << _TOTAL
 # Outcomes: right guess of order 2, of order 1, or a number by size (0 to 7, 8 to 15, 16
 # to 31 and so on). With each, the bits that follow it, and the smallest such number.
 _OUTCOMES = 16
-_OUTCOME_OF_SIZE = np.array([max(n.bit_length() - 3, 0) + 2 for n in range(1 << 16)], dtype=np.int64)
+_OUTCOME_OF_SIZE = np.array([max(n.bit_length() - 3, 0) + 2 for n in range(1 << 16)], dtype=np.uint8)
 _REST_BITS = np.array([0, 0, 3, *range(3, 16)], dtype=np.uint64)
 _SMALLEST = np.array([0, 0, 0, *(1 << bits for bits in range(3, 16))], dtype=np.int64)
+# Bits that an outcome with this share of the total needs, by whole bits.
+_LENGTH = np.array([_TOTAL - n.bit_length() for n in range((1 << _TOTAL) + 1)], dtype=np.int32)
 # The mix is renewed after so many ids, at first sooner.
 _RENEW, _FIRST_RENEWALS = 128, (8, 16, 32, 64)
 # Range and lower bound are numbers of 63 bits, so that bit 64 can take a carry.
@@ -49,39 +51,41 @@ class _Models:
         row = np.arange(blocks)
         self.rows_1, self.rows_2, self.rows = row << _SLOTS_1, row << _SLOTS_2, row << 8
         # What came last in a context, and above these 16 bits how often in a row (0 to 3).
-        self.last_1 = np.zeros(blocks << _SLOTS_1, dtype=np.int64)
-        self.last_2 = np.zeros(blocks << _SLOTS_2, dtype=np.int64)
+        self.last_1 = np.zeros(blocks << _SLOTS_1, dtype=np.int32)
+        self.last_2 = np.zeros(blocks << _SLOTS_2, dtype=np.int32)
         self.before_1 = self.before_2 = np.zeros(blocks, dtype=np.int64)
         # Outcomes since the last renewal, and all with older ones counting less, by the
-        # reliability of the order-2 guess, that of the order-1 guess, and outcome.
-        self.new = np.zeros(blocks << 8, dtype=np.int64)
-        self.seen = [np.ones((blocks, 4, _OUTCOMES), dtype=np.int64) for _ in range(2)]
-        self.shares = [np.full((blocks, 4, _OUTCOMES), 1 << _TOTAL - 4) for _ in range(2)]
+        # reliability of the order-2 guess, that of the order-1 guess, and outcome. Between
+        # two renewals no count passes _RENEW, so a byte holds it.
+        self.new = np.zeros(blocks << 8, dtype=np.uint8)
+        self.seen = [np.ones((blocks, 4, _OUTCOMES), dtype=np.int32) for _ in range(2)]
+        self.shares = [np.full((blocks, 4, _OUTCOMES), 1 << _TOTAL - 4, dtype=np.uint16) for _ in range(2)]
         self.weight = np.full(blocks, 4)
         self.steps = 0
         self._renew()
 
     def _renew(self) -> None:
         """Brings both distributions and their mix up to date."""
-        lengths, new = [], self.new.reshape(-1, 4, 4, _OUTCOMES)
+        # Eight counts are added at once.
+        lengths, new = [], self.new.view(np.uint64).reshape(-1, 4, 4, _OUTCOMES // 8)
         for which, axis in enumerate((2, 1)):
-            counts, seen = new.sum(axis=axis), self.seen[which]
-            # Bits that this distribution alone would have needed, by whole bits.
-            lengths.append((counts * (_TOTAL - np.frexp(self.shares[which])[1])).sum(axis=(1, 2)))
+            counts, seen = new.sum(axis=axis).view(np.uint8).astype(np.int32), self.seen[which]
+            # Bits that this distribution alone would have needed.
+            lengths.append((counts * _LENGTH.take(self.shares[which])).sum(axis=(1, 2)))
             seen += counts * 16
-            total = seen.sum(axis=2, keepdims=True)
-            self.shares[which] = 1 + seen * ((1 << _TOTAL) - _OUTCOMES) // total
+            total = seen.sum(axis=2, keepdims=True, dtype=np.int32)
+            # Rounded down as whole numbers would be, since all are far below 2**53.
+            self.shares[which] = (1 + seen * ((1 << _TOTAL) - _OUTCOMES) / total).astype(np.uint16)
             seen -= (seen >> 1) * (total > 1 << 14)
         self.weight = np.clip(self.weight + np.sign(lengths[1] - lengths[0]), 1, 7)
-        weight = self.weight[:, None, None, None]
-        mixed = self.shares[0][:, :, None] * weight + self.shares[1][:, None] * (8 - weight) >> 3
-        ends = np.cumsum(mixed, axis=3)
+        weight = self.weight.astype(np.uint16)[:, None, None]
+        mixed = (self.shares[0] * weight)[:, :, None] + (self.shares[1] * (8 - weight))[:, None] >> 3
+        ends = np.cumsum(mixed, axis=3, dtype=np.uint16)
+        starts = ends - mixed
         ends[..., -1] = 1 << _TOTAL
-        self.ends = ends.astype(np.int16).reshape(-1, _OUTCOMES)
-        starts = np.zeros_like(ends)
-        starts[..., 1:] = ends[..., :-1]
+        self.ends = ends.view(np.int16).reshape(-1, _OUTCOMES)
         # Start and share of each outcome in one number.
-        self.bounds = (starts << 16 | ends - starts).astype(np.uint64).ravel()
+        self.bounds = (starts.astype(np.uint32) << 16 | ends - starts).ravel()
         self.new[:] = 0
 
     def predict(self) -> None:
@@ -95,9 +99,10 @@ class _Models:
     def learn(self, numbers: np.ndarray, at: np.ndarray) -> None:
         """Updates all models with the numbers that came and where their outcomes stand."""
         self.new[at] += 1
-        most, one = numbers + (3 << 16), 1 << 16
-        self.last_1[self.slot_1] = np.where(self.guess_1 == numbers, np.minimum(self.entry_1 + one, most), numbers)
-        self.last_2[self.slot_2] = np.where(self.guess_2 == numbers, np.minimum(self.entry_2 + one, most), numbers)
+        came = numbers.astype(np.int32)
+        most, one = came + (3 << 16), 1 << 16
+        self.last_1[self.slot_1] = np.where(self.guess_1 == came, np.minimum(self.entry_1 + one, most), came)
+        self.last_2[self.slot_2] = np.where(self.guess_2 == came, np.minimum(self.entry_2 + one, most), came)
         self.before_1, self.before_2 = numbers, self.before_1
         self.steps += 1
         if self.steps % _RENEW == 0 or self.steps in _FIRST_RENEWALS:
@@ -109,32 +114,36 @@ def _encode_blocks(blocks: np.ndarray) -> list[bytes]:
     count, length = blocks.shape
     models = _Models(count)
     low, span = np.zeros(count, dtype=np.uint64), np.full(count, _FULL)
-    words, used = np.zeros((count, length + 3), dtype=np.uint64), np.zeros(count, dtype=np.int64)
-    for numbers in np.ascontiguousarray(blocks.T, dtype=np.int64):
+    words = np.zeros((count, length + 3), dtype=np.uint64)
+    # Where each row's next word goes in ``flat``.
+    flat, first = words.reshape(-1), np.arange(count) * (length + 3)
+    place, columns = first.copy(), np.ascontiguousarray(blocks.T)
+    sizes = _OUTCOME_OF_SIZE.take(columns)
+    rests = columns - _SMALLEST.astype(np.uint16).take(sizes)
+    for numbers, outcomes, rest in zip(columns, sizes, rests):
         models.predict()
-        outcomes = _OUTCOME_OF_SIZE.take(numbers)
-        outcomes[models.guess_1 == numbers] = 1
-        outcomes[models.guess_2 == numbers] = 0
+        np.putmask(outcomes, models.guess_1 == numbers, 1)
+        np.putmask(outcomes, models.guess_2 == numbers, 0)
         at = models.context + outcomes
         bounds = models.bounds.take(at)
         span >>= np.uint64(_TOTAL)
         low += span * (bounds >> np.uint64(16))
         span = span * (bounds & np.uint64(0xFFFF)) >> _REST_BITS.take(outcomes)
-        low += ((numbers - _SMALLEST.take(outcomes)) * (outcomes > 1)).view(np.uint64) * span
-        models.learn(numbers, at)
+        low += rest * (outcomes > 1) * span
+        models.learn(numbers.astype(np.int64), at)
         full = np.flatnonzero(span < _LOW)
         if len(full):
             ready = low.take(full)
-            words[full, used.take(full)] = ready >> np.uint64(31)
-            used[full] += 1
+            to = place.take(full)
+            flat[to] = ready >> np.uint64(31)
+            place[full] = to + 1
             low[full] = (ready & (_LOW - np.uint64(1))) << _WORD
             span[full] <<= _WORD
-    rows = np.arange(count)
-    words[rows, used], words[rows, used + 1] = low >> np.uint64(31), (low & (_LOW - np.uint64(1))) << np.uint64(1)
+    flat[place], flat[place + 1] = low >> np.uint64(31), (low & (_LOW - np.uint64(1))) << np.uint64(1)
     while (over := words >> _WORD).any():  # carries go to the word before
         words &= np.uint64(0xFFFFFFFF)
         words[:, :-1] += over[:, 1:]
-    return [row[: n + 2].astype("<u4").tobytes() for row, n in zip(words, used)]
+    return [row[: n + 2].astype("<u4").tobytes() for row, n in zip(words, place - first)]
 
 
 def _decode_blocks(coded: list[bytes], length: int) -> np.ndarray:

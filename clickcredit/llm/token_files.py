@@ -59,13 +59,23 @@ def word_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray,
     # How the model spells letters whose UTF-8 form has several bytes.
     spelt = {ord(letter): "".join(piece for piece, _ in cut.pre_tokenize_str(letter)) for letter in _ACCENTED} if cut else {}
 
-    def piecewise(word: str) -> list[int]:
-        pieces = [word] if word.isalpha() else _PIECES.findall(word)
-        return [token.id for piece in pieces for token in model.tokenize(piece if piece.isascii() else piece.translate(spelt))]
+    def whole(piece: str) -> bytes:
+        return array("H", [token.id for token in model.tokenize(piece if piece.isascii() else piece.translate(spelt))]).tobytes()
+
+    def piecewise(word: str) -> bytes:
+        """Ids of a plain word. Its pieces often stand in other words too, so theirs are kept."""
+        if word.isalpha():
+            return whole(word)
+        pieces = _PIECES.findall(word)
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = whole(piece)
+        return b"".join([known[piece] for piece in pieces])
 
     # Most tokenizers of this kind cut plain words alike; then the model alone will do, in a
     # third of the time.
-    direct = piecewise(_PROBE) == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    direct = piecewise(_PROBE) == array("H", tokenizer.encode(_PROBE, add_special_tokens=False).ids).tobytes()
+    known.clear()
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # A copy from the start of its buffer: ascii_lower spoils parts of larger arrays.
@@ -79,8 +89,9 @@ def word_encoder(tokenizer_file: str) -> Callable[[pa.Array], tuple[np.ndarray,
             known.clear()
         new = [word for word in words if word not in known]
         if direct:
-            plain = [word for word in new if _PLAIN.fullmatch(word)]
-            known.update((word, array("H", piecewise(word)).tobytes()) for word in plain)
+            for word in new:
+                if word not in known and _PLAIN.fullmatch(word):
+                    known[word] = piecewise(word)
             new = [word for word in new if word not in known]
         for low in range(0, len(new), WORDS_AT_ONCE):
             part = new[low : low + WORDS_AT_ONCE]

@@ -51,6 +51,26 @@ def test_parts_of_a_batch_are_encoded_alike():
     assert (np.concatenate([p[1] for p in parts]) == lengths).all()
 
 
+def test_pieces_that_words_share_are_encoded_once(monkeypatch):
+    asked, real = [], tokenizers.Tokenizer.from_file(_tokenizer_file())
+
+    class Counting:
+        pre_tokenizer, encode, model = real.pre_tokenizer, real.encode, None
+
+        def tokenize(self, piece):
+            asked.append(piece)
+            return real.model.tokenize(piece)
+
+    Counting.model = Counting()
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Files", (), {"from_file": lambda path: Counting()}))
+    monkeypatch.setattr(token_files, "_ENCODERS", {})
+    encode = token_files.word_encoder(_tokenizer_file())
+    asked.clear()
+    text = "river, river. (river) river42 river24"
+    assert encode(pa.array([text]))[0].tolist() == real.encode(text, add_special_tokens=False).ids
+    assert sorted(asked) == sorted({"river", ",", ".", "(", ")", "4", "2"})
+
+
 def test_files_hold_every_document_in_order(spark, workdir):
     rows = [(i * 3 - 5, TEXTS[i % len(TEXTS)], "x") for i in range(60)] + [(None, "no key", "x")]
     rows += [(7, "the same key", "y"), (7, "the same key", "y")]
